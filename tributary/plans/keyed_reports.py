@@ -222,3 +222,16 @@ def rekey_topic(spark: SparkSession, folder: str, partitions: int = 12) -> DataF
     out = spark.read.parquet(path)
     return out.select("source_partition", "source_offset", F.col("key").alias("new_key"),
                       F.col("partition").alias("new_partition"), "value", "timestamp")
+
+
+def approx_new_emails(spark: SparkSession, folder: str, fpp: float = 0.001) -> DataFrame:
+    """E-mails of the keyed view that the store does not have yet, tested
+    against a Bloom filter of the stored e-mails.  A stored e-mail is never
+    reported; a new one is missed only on a false positive (rate ``fpp``)."""
+    from tributary.operators.sketches import BloomFilter
+
+    rows = decoded(spark, folder, keep=("timestamp",)).where(F.col("email").isNotNull())
+    candidates = rows.groupBy("email").agg(F.min("timestamp").alias("first_seen"))
+    stored = BloomFilter(_store(spark, folder).select("email"), "email", fpp)
+    tested = stored.might_contain(candidates, "email")
+    return tested.where(~F.col("might_contain")).select("email", "first_seen")
