@@ -41,11 +41,12 @@ def _write_batch_part(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(path))
 
 
-def ingest_topic(spark: SparkSession, topic_path: str, run: str, max_files_per_trigger: int | None = None):
-    """Decode the topic stream into an append-only table ``<run>/table``;
-    returns the finished query.  A second call on the same run folder reads
-    nothing new."""
-    rows = decode_messages(stream_topic(spark, topic_path, max_files_per_trigger), keep=())
+def ingest_topic(spark: SparkSession, topic_path: str, run: str, max_files_per_trigger: int | None = None,
+                 keep=()):
+    """Decode the topic stream into an append-only table ``<run>/table``
+    (``keep`` envelope columns plus the nine record columns); returns the
+    finished query.  A second call on the same run folder reads nothing new."""
+    rows = decode_messages(stream_topic(spark, topic_path, max_files_per_trigger), keep=keep)
     return run_available_now(_append(rows, run))
 
 
