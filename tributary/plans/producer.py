@@ -170,3 +170,17 @@ def missed_run_dates(spark: SparkSession, folder: str) -> DataFrame:
                     F.max_by("state", "started_at").alias("last_state")))
     out = days.join(per_day, "day", "left").where(F.coalesce(F.col("_ok"), F.lit(0)) == 0)
     return out.select("day", F.coalesce(F.col("_tries"), F.lit(0)).cast("int").alias("tries"), "last_state")
+
+
+# Reference SQL (DuckDB) of ``missed_run_dates``; tests compare with it.
+MISSED_RUN_DATES_SQL = """
+WITH d AS (SELECT CAST(unnest(generate_series(min(logical_date), max(logical_date), INTERVAL 1 DAY)) AS DATE) AS day
+           FROM dag_runs),
+r AS (SELECT logical_date AS day, count(*) AS tries,
+             max(CASE WHEN state = 'success' THEN 1 ELSE 0 END) AS ok,
+             arg_max_null(state, started_at) AS last_state
+      FROM dag_runs GROUP BY 1)
+SELECT d.day, CAST(coalesce(r.tries, 0) AS INTEGER) AS tries, r.last_state
+FROM d LEFT JOIN r ON r.day = d.day
+WHERE coalesce(r.ok, 0) = 0
+"""

@@ -48,3 +48,36 @@ def batch_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return (per_batch.join(msgs, "batch_id", "left")
             .select("batch_id", "committed_at", "partitions", "offsets",
                     F.coalesce(F.col("messages"), F.lit(0)).alias("messages")))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what
+# the two reports above return; tests compare the Spark jobs with it.
+CONSUMER_LAG_SQL = """
+WITH t AS (SELECT topic, "partition" AS p, "offset" AS o FROM user_topic),
+ends AS (SELECT p, min(o) AS earliest_offset, max(o) + 1 AS log_end FROM t GROUP BY p),
+c AS (SELECT "partition" AS p, max(end_offset) AS committed_offset
+      FROM (SELECT DISTINCT * FROM ingest_commits WHERE committed_at IS NOT NULL) GROUP BY 1),
+lag AS (SELECT e.p, earliest_offset, log_end, committed_offset,
+               coalesce(committed_offset, earliest_offset) AS f
+        FROM ends e LEFT JOIN c ON e.p = c.p),
+behind AS (SELECT lag.p, count(DISTINCT (t.topic, t.o)) AS n
+           FROM lag JOIN t ON t.p = lag.p AND t.o >= lag.f GROUP BY lag.p)
+SELECT lag.p AS "partition", earliest_offset, log_end, committed_offset,
+       log_end - f AS lag_offsets, coalesce(behind.n, 0) AS lag_messages
+FROM lag LEFT JOIN behind ON behind.p = lag.p
+"""
+
+BATCH_SIZES_SQL = """
+WITH c AS (SELECT DISTINCT * FROM ingest_commits WHERE committed_at IS NOT NULL),
+b AS (SELECT batch_id, any_value(committed_at) AS committed_at,
+             CAST(count(DISTINCT "partition") AS INTEGER) AS partitions,
+             CAST(sum(end_offset - start_offset) AS BIGINT) AS offsets
+      FROM c GROUP BY batch_id),
+m AS (SELECT c.batch_id, count(DISTINCT (t.topic, t."partition", t."offset")) AS messages
+      FROM c JOIN user_topic t
+        ON t.topic = c.topic AND t."partition" = c."partition"
+       AND t."offset" >= c.start_offset AND t."offset" < c.end_offset
+      GROUP BY c.batch_id)
+SELECT b.batch_id, committed_at, partitions, offsets, coalesce(messages, 0) AS messages
+FROM b LEFT JOIN m ON m.batch_id = b.batch_id
+"""

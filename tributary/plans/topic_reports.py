@@ -277,3 +277,33 @@ def approx_distinct_emails_daily(spark: SparkSession, folder: str, lg_config_k:
                        normalize_email(F.col("email")).alias("email_norm")).where(F.col("email_norm").isNotNull())
     sketch = F.hll_sketch_agg("email_norm", lg_config_k)
     return rows.groupBy("day").agg(F.hll_sketch_estimate(sketch).cast("double").alias("distinct_emails_est"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what
+# the envelope-only reports above return; tests compare the jobs with it.
+MESSAGE_SIZE_STATS_SQL = """
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day,
+       count(*) AS messages,
+       CAST(count(*) FILTER (WHERE value IS NULL) AS BIGINT) AS null_values,
+       CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS total_bytes,
+       CAST(min(octet_length(value)) AS INTEGER) AS min_bytes,
+       CAST(max(octet_length(value)) AS INTEGER) AS max_bytes,
+       avg(octet_length(value)) AS avg_bytes
+FROM user_topic GROUP BY 1
+"""
+
+EXACT_DUPLICATE_MESSAGES_SQL = """
+SELECT topic, "partition", "offset", count(*) AS copies,
+       count(DISTINCT (key, value, "timestamp", "timestampType")) = 1 AS identical
+FROM user_topic GROUP BY 1, 2, 3 HAVING count(*) > 1
+"""
+
+LATE_MESSAGES_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM user_topic),
+h AS (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_water
+      FROM m)
+SELECT "partition", "offset", "timestamp", high_water,
+       (epoch_us(high_water) - epoch_us("timestamp")) / 1e6 AS lateness_seconds
+FROM h WHERE (epoch_us(high_water) - epoch_us("timestamp")) / 1e6 > 600
+"""
