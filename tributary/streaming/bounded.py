@@ -12,6 +12,7 @@ event time, so it never reaches an aggregate.
 """
 
 import datetime
+import json
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -20,6 +21,11 @@ from tributary.schemas import ENVELOPE_SCHEMA
 
 # Event time of the end-of-input marker; later than any real message.
 END_OF_INPUT = datetime.datetime(9999, 12, 31)
+MARKER_KEY = b"end-of-input"
+MARKER_VALUE = json.dumps({
+    "full_name": "end-of-input", "gender": "end-of-input", "location": "end-of-input",
+    "city": "end-of-input", "country": "end-of-input", "postcode": 0, "latitude": 0.0,
+    "longitude": 0.0, "email": "end-of-input"}).encode("utf-8")
 
 
 def run_available_now(writer: DataStreamWriter) -> StreamingQuery:
@@ -50,8 +56,11 @@ class EndOfInput:
         return topic_stream.unionByName(control)
 
     def close(self) -> None:
-        """Append the marker row."""
-        row = [(None, None, "", 0, 0, END_OF_INPUT, 0)]
+        """Append the marker row.  It carries a complete, readable record so
+        that filters on decoded fields, which Catalyst may push below the
+        watermark or into the file scan, never drop it before the watermark
+        has seen its event time."""
+        row = [(MARKER_KEY, MARKER_VALUE, "", 0, 0, END_OF_INPUT, 0)]
         self.spark.createDataFrame(row, ENVELOPE_SCHEMA).write.mode("append").parquet(self.path)
 
 
