@@ -138,15 +138,18 @@ def load_days(spark: SparkSession, responses: DataFrame, dag_runs: DataFrame, ta
     ``table`` (and its rejects under ``quarantine``).  Only the partitions
     being loaded are replaced, so dates load in any order and a rerun of a
     date gives the same table."""
-    r = responses.join(chosen_tries(dag_runs), ["run_id", "try_number"], "left_semi")
+    tries = chosen_tries(dag_runs)
+    r = responses.join(tries, ["run_id", "try_number"], "left_semi")
     if days is not None:
         r = r.where(F.col("run_date").isin(list(days)))
+    # One chosen try per logical date: a small table, counted to size the write.
+    n_days = len(days) if days is not None else tries.count()
     c = classify_responses(r, keep=("request_id", "run_date")).persist(StorageLevel.DISK_ONLY)
     try:
         overwrite_partitions(c.where(F.col("reason").isNull()).select("run_date", "request_id", *RECORD_OUTPUT),
-                             table, "run_date")
+                             table, "run_date", n_days, "request_id")
         overwrite_partitions(c.where(F.col("reason").isNotNull()).select("run_date", "request_id", "reason"),
-                             quarantine, "run_date")
+                             quarantine, "run_date", n_days, "request_id")
     finally:
         c.unpersist()
 

@@ -10,12 +10,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tributary.schemas import ENVELOPE_SCHEMA
+from tributary.sources.tables import spread
 from tributary.workspace import path_is_file
 
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
     """Whole topic as a batch DataFrame with the envelope schema."""
-    return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
+    return spread(spark.read.schema(ENVELOPE_SCHEMA).parquet(path))
 
 
 def stream_topic(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -27,8 +28,11 @@ def stream_topic(spark: SparkSession, path: str, max_files_per_trigger: int | No
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if path_is_file(spark, path):
+        # One file is read by one task per micro-batch; spread its rows so
+        # decoding uses every slot.  A folder of files is read in parallel.
         parent, name = os.path.split(path.rstrip("/"))
-        return reader.option("pathGlobFilter", name).parquet(parent)
+        stream = reader.option("pathGlobFilter", name).parquet(parent)
+        return stream.repartition(spark.sparkContext.defaultParallelism)
     return reader.parquet(path)
 
 
