@@ -281,3 +281,61 @@ def end_to_end_load(spark: SparkSession, folder: str) -> DataFrame:
     paths = produce(spark, read_table(spark, folder, "api_responses"), run, key_by_email=True)
     _keyed_stream(spark, paths["topic"], run)
     return read_keyed(spark, f"{run}/keyed").select("email", *VALUE_FIELDS)
+
+
+def _move_files(spark: SparkSession, src_dir: str, dst_dir: str, prefix: str) -> None:
+    """Move the data files of ``src_dir`` (written by this run) into
+    ``dst_dir``; a rename, so no data is copied."""
+    jvm = spark.sparkContext._jvm
+    src = jvm.org.apache.hadoop.fs.Path(src_dir)
+    fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for status in fs.listStatus(src):
+        name = status.getPath().getName()
+        if name.endswith(".parquet"):
+            fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(f"{dst_dir}/{prefix}-{name}"))
+
+
+def late_drop_counts(spark: SparkSession, folder: str, delay: str = "10 minutes", batches: int = 12) -> DataFrame:
+    """Rows an hourly event-time count with a short watermark drops as too
+    late, per window.
+
+    The topic is replayed in arrival order (each partition by offset, the
+    partitions side by side) as ``batches`` micro-batches of a real
+    streaming query: the staged backlog is cut into arrival blocks, and each
+    block is moved into the source folder before one bounded run on the same
+    checkpoint.  The windows the stream kept are compared with exact batch
+    counts; the difference is what the watermark dropped."""
+    run = new_run_dir(spark, "late_drop_counts")
+    t = read_table(spark, folder, "user_topic")
+    span = t.groupBy("topic", "partition").agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
+    # One row per topic partition: small by construction.
+    staged = t.join(F.broadcast(span), ["topic", "partition"]).withColumn(
+        "_arrival", F.floor((F.col("offset") - F.col("_lo")) * batches / (F.col("_hi") - F.col("_lo") + 1)))
+    staged.drop("_lo", "_hi").write.partitionBy("_arrival").parquet(f"{run}/_staged")
+    source = f"{run}/_arrivals"
+    spark.createDataFrame([], t.schema).write.parquet(source)
+    end = EndOfInput(spark, f"{run}/_control")
+    dropped = []
+
+    def start():
+        stream = end.attach(stream_topic(spark, source))
+        stream = stream.withWatermark("timestamp", delay).where(before_end(F.col("timestamp")))
+        counts = stream.groupBy(F.window("timestamp", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("kept"))
+        return _append(counts, run)
+
+    for block in range(batches):
+        _move_files(spark, f"{run}/_staged/_arrival={block}", source, f"b{block:05d}")
+        query = run_available_now(start())
+        dropped += [op.get("numRowsDroppedByWatermark", 0)
+                    for p in query.recentProgress for op in p.get("stateOperators", [])]
+    end.close()
+    run_available_now(start())
+    kept = spark.read.parquet(f"{run}/table").select(F.col("w.start").alias("window_start"), "kept")
+    exact = (t.groupBy(F.window("timestamp", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("messages"))
+             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "messages"))
+    out = exact.join(kept, "window_start", "left").withColumn("kept", F.coalesce(F.col("kept"), F.lit(0)))
+    out = out.withColumn("dropped", F.col("messages") - F.col("kept"))
+    # Spark's own counter counts partially aggregated rows (one per window and
+    # task), not messages; it is kept beside the result for comparison.
+    spark.createDataFrame([(int(sum(dropped)),)], "partial_rows_dropped long").write.parquet(f"{run}/stream_metrics")
+    return out.select("window_start", "window_end", "messages", "kept", "dropped")
