@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tributary.operators.keyed import last_write
-from tributary.operators.messages import decode_messages, unique_messages
+from tributary.operators.messages import MESSAGE_ID, decode_messages
 from tributary.sources.tables import read_table
 
 
@@ -13,11 +13,17 @@ def topic(spark: SparkSession, folder: str) -> DataFrame:
 
 def decoded(spark: SparkSession, folder: str, keep=("partition", "offset", "timestamp"),
             unique: bool = False) -> DataFrame:
-    """Decoded topic rows; ``unique`` counts a row landed twice once."""
+    """Decoded topic rows; ``unique`` counts a row landed twice once.
+
+    Rows are decoded before duplicates are dropped, so the de-duplicating
+    shuffle carries only the decoded columns a report uses (Catalyst prunes
+    the rest), never the raw payloads."""
     t = topic(spark, folder)
-    if unique:
-        t = unique_messages(t)
-    return decode_messages(t, keep=keep)
+    if not unique:
+        return decode_messages(t, keep=keep)
+    ids = [c for c in MESSAGE_ID if c not in keep]
+    rows = decode_messages(t, keep=(*keep, *ids)).dropDuplicates(list(MESSAGE_ID))
+    return rows.drop(*ids)
 
 
 def current_profiles(spark: SparkSession, folder: str, keep_order: bool = False) -> DataFrame:
