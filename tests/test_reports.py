@@ -354,3 +354,27 @@ def test_near_duplicates_match_all_pairs(spark):
                 want.add((a, b))
     got = {(r.email_a, r.email_b) for r in identity.near_duplicate_people(spark, ODD).collect()}
     assert got <= want and len(got) >= 0.9 * len(want)
+
+
+def test_partition_skew_and_key_consistency(spark, messages):
+    per = collections.Counter(r["partition"] for r in messages)
+    got = {r.partition: (r.messages, round(r.share, 9)) for r in R.partition_skew(spark, ODD).collect()}
+    assert got == {p: (n, round(n / len(messages), 9)) for p, n in per.items()}
+    kinds = {r.key_match for r in R.key_consistency(spark, ODD).collect()}
+    assert kinds <= {"no_key", "same", "same_normalized", "different"}
+    assert sum(r.messages for r in R.key_consistency(spark, ODD).collect()) == len(messages)
+
+
+def test_fetch_delay(spark):
+    from tributary.plans import producer
+
+    src = spark.read.parquet(f"{ODD}/api_responses.parquet").collect()
+    per = collections.defaultdict(list)
+    for r in src:
+        start = datetime.datetime.combine(r.run_date, datetime.time())
+        per[r.run_date].append((r.fetched_at - start).total_seconds() / 3600)
+    got = {r.run_date: r for r in producer.fetch_delay(spark, ODD).collect()}
+    assert got.keys() == per.keys()
+    for d, hours in per.items():
+        assert got[d].responses == len(hours)
+        assert abs(got[d].min_delay_hours - min(hours)) < 1e-6 and abs(got[d].max_delay_hours - max(hours)) < 1e-6

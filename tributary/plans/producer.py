@@ -187,3 +187,18 @@ SELECT d.day, CAST(coalesce(r.tries, 0) AS INTEGER) AS tries, r.last_state
 FROM d LEFT JOIN r ON r.day = d.day
 WHERE coalesce(r.ok, 0) = 0
 """
+
+
+def fetch_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run date, how long after the start of the logical day responses
+    were fetched (minimum, median, maximum hours) and how many came from
+    tries other than the first, to watch scheduling lag and retries."""
+    r = _responses(spark, folder)
+    # Start of the logical day in UTC, from epoch days: independent of the session time zone.
+    hours = (F.unix_micros("fetched_at") / 1e6 - F.unix_date("run_date") * 86400.0) / 3600.0
+    return (r.groupBy("run_date")
+            .agg(F.count(F.lit(1)).alias("responses"),
+                 F.min(hours).alias("min_delay_hours"),
+                 F.percentile_approx(hours, 0.5, 10_000).alias("median_delay_hours"),
+                 F.max(hours).alias("max_delay_hours"),
+                 F.sum((F.col("try_number") > 1).cast("long")).alias("from_retries")))

@@ -307,3 +307,30 @@ SELECT "partition", "offset", "timestamp", high_water,
        (epoch_us(high_water) - epoch_us("timestamp")) / 1e6 AS lateness_seconds
 FROM h WHERE (epoch_us(high_water) - epoch_us("timestamp")) / 1e6 > 600
 """
+
+
+def partition_skew(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages, distinct e-mails and share of all messages per topic
+    partition, to spot partitions that would become hot tasks downstream."""
+    rows = decoded(spark, folder, keep=("partition",), unique=True)
+    per = rows.groupBy("partition").agg(F.count(F.lit(1)).alias("messages"),
+                                        F.count_distinct("email").alias("distinct_emails"))
+    total = per.agg(F.sum("messages").alias("_total"))
+    return (per.crossJoin(F.broadcast(total))
+            .select("partition", "messages", "distinct_emails", (F.col("messages") / F.col("_total")).alias("share")))
+
+
+def key_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """How message keys relate to the e-mail in the payload, per partition:
+    no key, key equal to the decoded e-mail, equal after trimming and
+    lower-casing, or different.  Keyed partitioning only keeps a person's
+    messages together when keys agree with payloads."""
+    t = unique_messages(topic(spark, folder))
+    rows = decode_messages(t.select("partition", "offset", "timestamp", "value", "key",
+                                    F.col("key").cast("string").alias("_key")),
+                           keep=("partition", "_key"))
+    kind = (F.when(F.col("_key").isNull(), "no_key")
+            .when(F.col("_key") == F.col("email"), "same")
+            .when(normalize_email(F.col("_key")) == normalize_email(F.col("email")), "same_normalized")
+            .otherwise("different"))
+    return rows.groupBy("partition", kind.alias("key_match")).agg(F.count(F.lit(1)).alias("messages"))
