@@ -35,6 +35,13 @@ def _save(spark: SparkSession, model, run: str, accuracy: float, holdout_rows: i
     log.info("model saved to %s: holdout accuracy %.4f on %d rows", run, accuracy, holdout_rows)
 
 
+def _land(spark: SparkSession, predictions: DataFrame, run: str) -> DataFrame:
+    """Write the predictions next to the model and return them as read back,
+    so callers get a short lineage instead of the whole training plan."""
+    predictions.write.parquet(f"{run}/predictions")
+    return spark.read.parquet(f"{run}/predictions")
+
+
 def _holdout_accuracy(scored: DataFrame, truth: str, predicted: str) -> tuple[float, int]:
     row = (scored.where(F.col("is_holdout") & F.col(truth).isNotNull())
            .agg(F.avg((F.col(truth) == F.col(predicted)).cast("double")).alias("acc"), F.count(F.lit(1)).alias("n"))
@@ -57,7 +64,7 @@ def gender_from_name(spark: SparkSession, folder: str) -> DataFrame:
                         is_holdout(F.col("email")).alias("is_holdout"))
     pipeline = Pipeline(stages=[
         HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=1 << 18),
-        LogisticRegression(featuresCol="_features", labelCol="_label", regParam=0.001, maxIter=100),
+        LogisticRegression(featuresCol="_features", labelCol="_label", regParam=0.001, maxIter=30),
     ])
     model = pipeline.fit(rows.where(~F.col("is_holdout") & F.col("_label").isNotNull()))
     scored = model.transform(rows).withColumn("probability_male", vector_to_array("probability")[1])
@@ -66,7 +73,7 @@ def gender_from_name(spark: SparkSession, folder: str) -> DataFrame:
     truth = scored.withColumn("_truth", F.when(F.col("_label") == 1.0, "male").when(F.col("_label") == 0.0, "female"))
     acc, n = _holdout_accuracy(truth, "_truth", "predicted_gender")
     _save(spark, model, run, acc, n)
-    return scored.select("email", "predicted_gender", "probability_male", "is_holdout")
+    return _land(spark, scored.select("email", "predicted_gender", "probability_male", "is_holdout"), run)
 
 
 def _points(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +96,7 @@ def country_from_coordinates(spark: SparkSession, folder: str) -> DataFrame:
     pipeline = Pipeline(stages=[
         indexer,
         VectorAssembler(inputCols=["_lat", "_lon"], outputCol="_features"),
-        RandomForestClassifier(featuresCol="_features", labelCol="_label", numTrees=40, maxDepth=14,
+        RandomForestClassifier(featuresCol="_features", labelCol="_label", numTrees=20, maxDepth=12,
                                maxBins=256, seed=11),
         IndexToString(inputCol="prediction", outputCol="predicted_country", labels=indexer.labels),
     ])
@@ -97,7 +104,7 @@ def country_from_coordinates(spark: SparkSession, folder: str) -> DataFrame:
     scored = model.transform(rows)
     acc, n = _holdout_accuracy(scored, "country", "predicted_country")
     _save(spark, model, run, acc, n)
-    return scored.select("email", "predicted_country", "is_holdout")
+    return _land(spark, scored.select("email", "predicted_country", "is_holdout"), run)
 
 
 def location_clusters(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
@@ -110,5 +117,6 @@ def location_clusters(spark: SparkSession, folder: str, k: int = 8) -> DataFrame
     model.write().overwrite().save(f"{run}/model")
     centers = spark.createDataFrame([(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())],
                                     "cluster int, center_latitude double, center_longitude double")
-    return model.transform(assembled).select("email", "cluster", "latitude", "longitude").join(
-        F.broadcast(centers), "cluster")
+    clustered = model.transform(assembled).select("email", "cluster", "latitude", "longitude")
+    # k rows: the cluster centres, broadcast by construction.
+    return _land(spark, clustered.join(F.broadcast(centers), "cluster"), run)
