@@ -38,10 +38,11 @@ def previous_high_water(df: DataFrame, keys: list[str], order_col: str, block: C
 
 
 def change_versions(df: DataFrame, key: str, order: list[str], block: Column,
-                    value: Column, out_col: str = "version") -> DataFrame:
+                    value: Column, out_col: str = "version", unique_on: list[str] | None = None) -> DataFrame:
     """Number runs of equal ``value`` per key in ``order``: version 1 starts at
     the first row, and every row whose ``value`` differs (NULL-safe) from the
-    previous row's starts the next version.
+    previous row's starts the next version.  ``unique_on`` drops repeated
+    rows first, inside the same shuffle as the scan.
 
     Works block by block: inside a block a window gives each row's change
     flag and running count; per-block summaries (first and last value, inner
@@ -49,6 +50,8 @@ def change_versions(df: DataFrame, key: str, order: list[str], block: Column,
     order_struct = F.struct(*[F.col(c) for c in order])
     rows = (df.withColumn("_block", block).withColumn("_v", value)
             .repartition(F.col(key), F.col("_block")))
+    if unique_on:
+        rows = rows.dropDuplicates([key, "_block", *unique_on])
     w = _block_window([key], order)
     prev = F.lag("_v").over(w)
     rows = rows.withColumn("_inner_flag", (prev.isNotNull() & ~prev.eqNullSafe(F.col("_v"))).cast("int"))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tributary.operators.ordered import change_versions, time_block
 from tributary.plans.inputs import decoded
 from tributary.schemas import VALUE_FIELDS
+from tributary.workspace import work_root
 
 # Width of the time blocks an e-mail's messages are split into while
 # numbering versions; bounds the rows one task handles for a hot e-mail.
@@ -14,14 +15,20 @@ BLOCK_SECONDS = 3600
 def profile_versions(spark: SparkSession, folder: str, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
     """One row per version: a run of consecutive messages of one e-mail
     (ordered by timestamp, partition, offset) with equal values."""
-    rows = decoded(spark, folder, unique=True).where(F.col("email").isNotNull())
+    rows = decoded(spark, folder, keep=("topic", "partition", "offset", "timestamp")).where(
+        F.col("email").isNotNull())
     order = ["timestamp", "partition", "offset"]
+    # A row landed twice is one message: copies share e-mail and block, so
+    # they are dropped inside the block shuffle rather than by a shuffle of their own.
     numbered = change_versions(rows, "email", order, time_block(F.col("timestamp"), block_seconds),
-                               F.struct(*VALUE_FIELDS))
+                               F.struct(*VALUE_FIELDS), unique_on=["topic", "partition", "offset"])
     first = F.min_by(F.struct(*VALUE_FIELDS), F.struct(*order))
+    # Written once to the shared checkpoint folder: both sides of the join
+    # below read it instead of re-deriving versions from the topic.
+    work_root(spark)
     versions = (numbered.groupBy("email", "version")
                 .agg(first.alias("_v"), F.min("timestamp").alias("valid_from"),
-                     F.count(F.lit(1)).alias("messages")))
+                     F.count(F.lit(1)).alias("messages"))).checkpoint()
     # The next version's start closes this one: an equi-join on
     # (email, version + 1) spreads a hot e-mail's versions over tasks.
     nxt = versions.select("email", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
