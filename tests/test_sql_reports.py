@@ -12,6 +12,13 @@ CASES = [
     (topic_reports.message_size_stats, topic_reports.MESSAGE_SIZE_STATS_SQL),
     (topic_reports.exact_duplicate_messages, topic_reports.EXACT_DUPLICATE_MESSAGES_SQL),
     (topic_reports.late_messages, topic_reports.LATE_MESSAGES_SQL),
+    (producer.response_quarantine, producer.RESPONSE_QUARANTINE_SQL),
+    (producer.api_status_summary, producer.API_STATUS_SUMMARY_SQL),
+    (producer.coordinate_parse_audit, producer.COORDINATE_PARSE_AUDIT_SQL),
+    (producer.run_attempt_summary, producer.RUN_ATTEMPT_SUMMARY_SQL),
+    (producer.produce_profiles, producer.PRODUCE_PROFILES_SQL),
+    (producer.api_duplicate_people, producer.API_DUPLICATE_PEOPLE_SQL),
+    (producer.daily_load, producer.DAILY_LOAD_SQL),
 ]
 
 

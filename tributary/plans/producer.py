@@ -202,3 +202,107 @@ def fetch_delay(spark: SparkSession, folder: str) -> DataFrame:
                  F.percentile_approx(hours, 0.5, 10_000).alias("median_delay_hours"),
                  F.max(hours).alias("max_delay_hours"),
                  F.sum((F.col("try_number") > 1).cast("long")).alias("from_retries")))
+
+
+# Reference SQL (DuckDB) of the producer's rules over api_responses: the
+# first person of each body, its coordinate parse and the first rejection
+# reason.  The reports below state their results on top of it.
+_CLASSIFIED_SQL = r"""
+WITH r AS (SELECT *, TRY(json(body)) AS j FROM api_responses),
+p AS (SELECT *,
+             j IS NOT NULL AND json_type(j) = 'OBJECT' AS is_object,
+             coalesce(json_type(j, '$.results') = 'ARRAY' AND json_array_length(j, '$.results') > 0, false)
+               AS has_results,
+             json_extract(j, '$.results[0]') AS person
+      FROM r),
+t AS (SELECT *,
+             json_extract_string(person, '$.location.coordinates.latitude') AS latitude_text,
+             json_extract_string(person, '$.location.coordinates.longitude') AS longitude_text
+      FROM p),
+c AS (SELECT *,
+             CASE WHEN regexp_full_match(trim(latitude_text), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                  THEN CAST(trim(latitude_text) AS DOUBLE) END AS latitude,
+             CASE WHEN regexp_full_match(trim(longitude_text), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                  THEN CAST(trim(longitude_text) AS DOUBLE) END AS longitude
+      FROM t)
+SELECT *,
+       CASE WHEN body IS NULL THEN 'no_body'
+            WHEN NOT is_object THEN 'not_json'
+            WHEN NOT has_results THEN 'no_results'
+            WHEN json_extract_string(person, '$.name.title') IS NULL
+              OR json_extract_string(person, '$.name.first') IS NULL
+              OR json_extract_string(person, '$.name.last') IS NULL THEN 'name_part'
+            WHEN json_extract_string(person, '$.location.street.number') IS NULL
+              OR json_extract_string(person, '$.location.street.name') IS NULL THEN 'street_part'
+            WHEN latitude IS NULL OR longitude IS NULL THEN 'bad_coordinate'
+       END AS reason
+FROM c
+"""
+
+RESPONSE_QUARANTINE_SQL = f"""
+SELECT request_id, run_date, status, reason FROM ({_CLASSIFIED_SQL}) WHERE reason IS NOT NULL
+"""
+
+API_STATUS_SUMMARY_SQL = f"""
+SELECT run_date, status, count(*) AS responses, count(body) AS with_body,
+       CAST(count(*) FILTER (WHERE reason IS NULL) AS BIGINT) AS records
+FROM ({_CLASSIFIED_SQL}) GROUP BY run_date, status
+"""
+
+COORDINATE_PARSE_AUDIT_SQL = f"""
+SELECT request_id, latitude_text, longitude_text, latitude, longitude,
+       CASE WHEN latitude IS NULL OR longitude IS NULL THEN 'unparsable'
+            WHEN abs(latitude) <= 90 AND abs(longitude) <= 180 THEN 'ok'
+            ELSE 'out_of_range' END AS "check"
+FROM ({_CLASSIFIED_SQL}) WHERE is_object AND has_results
+"""
+
+RUN_ATTEMPT_SUMMARY_SQL = f"""
+WITH a AS (SELECT run_id, try_number, count(*) AS n,
+                  count(*) FILTER (WHERE reason IS NULL) AS ok
+           FROM ({_CLASSIFIED_SQL}) GROUP BY run_id, try_number)
+SELECT d.run_id, d.try_number, d.logical_date, d.state,
+       (epoch_us(d.ended_at) - epoch_us(d.started_at)) / 1e6 AS duration_seconds,
+       coalesce(a.n, 0) AS responses, CAST(coalesce(a.ok, 0) AS BIGINT) AS records,
+       CAST(coalesce(a.n, 0) - coalesce(a.ok, 0) AS BIGINT) AS failures
+FROM dag_runs d LEFT JOIN a ON a.run_id = d.run_id AND a.try_number = d.try_number
+"""
+
+_RECORDS_SQL = f"""
+SELECT request_id, run_id, try_number, run_date, fetched_at,
+       json_extract_string(person, '$.name.title') || '. ' || json_extract_string(person, '$.name.first')
+         || repeat(' ', 27) || json_extract_string(person, '$.name.last') AS full_name,
+       json_extract_string(person, '$.gender') AS gender,
+       json_extract_string(person, '$.location.street.number') || ',' || repeat(' ', 26)
+         || json_extract_string(person, '$.location.street.name') AS location,
+       json_extract_string(person, '$.location.city') AS city,
+       json_extract_string(person, '$.location.country') AS country,
+       json_extract_string(person, '$.location.postcode') AS postcode_text,
+       CASE WHEN json_type(person, '$.location.postcode') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') THEN true
+            WHEN json_type(person, '$.location.postcode') IS NULL
+              OR json_type(person, '$.location.postcode') = 'NULL' THEN NULL
+            ELSE false END AS postcode_is_number,
+       latitude, longitude,
+       json_extract_string(person, '$.email') AS email
+FROM ({_CLASSIFIED_SQL}) WHERE reason IS NULL
+"""
+
+PRODUCE_PROFILES_SQL = f"""
+SELECT request_id, full_name, gender, location, city, country, postcode_text, postcode_is_number,
+       latitude, longitude, email
+FROM ({_RECORDS_SQL})
+"""
+
+API_DUPLICATE_PEOPLE_SQL = f"""
+SELECT email, count(*) AS responses, min(fetched_at) AS first_fetched, max(fetched_at) AS last_fetched,
+       count(DISTINCT location) AS locations
+FROM ({_RECORDS_SQL}) WHERE email IS NOT NULL GROUP BY email HAVING count(*) >= 2
+"""
+
+DAILY_LOAD_SQL = f"""
+WITH chosen AS (SELECT arg_max(run_id, started_at) AS run_id, arg_max(try_number, started_at) AS try_number
+                FROM dag_runs WHERE state = 'success' GROUP BY logical_date)
+SELECT r.run_date, r.request_id, r.full_name, r.gender, r.location, r.city, r.country, r.postcode_text,
+       r.postcode_is_number, r.latitude, r.longitude, r.email
+FROM ({_RECORDS_SQL}) r JOIN chosen c ON c.run_id = r.run_id AND c.try_number = r.try_number
+"""
