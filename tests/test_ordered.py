@@ -54,3 +54,23 @@ def test_previous_high_water_matches_plain_scan(spark):
         for _, _, o, ts in sorted({r for r in rows if r[1] == p}, key=lambda r: r[2]):
             assert got[(p, o)] == best
             best = ts if best is None else max(best, ts)
+
+
+def test_frequent_items_bounds(spark):
+    from tributary.operators.sketches import frequent_items
+
+    # Made-up keys: a few heavy ones and a long tail, over many partitions.
+    rnd = random.Random(3)
+    keys = [f"h{rnd.randint(0, 4)}" if rnd.random() < 0.3 else f"t{rnd.randint(0, 5000)}" for _ in range(20000)]
+    df = spark.createDataFrame([(k,) for k in keys], "email string").repartition(7)
+    k = 50
+    est = {r.email: r.est for r in frequent_items(df, "email", k).collect()}
+    truth = {}
+    for key in keys:
+        truth[key] = truth.get(key, 0) + 1
+    n = len(keys)
+    for key, c in truth.items():
+        e = est.get(key, 0)
+        assert c - n / (k + 1) <= e <= c
+        if c > n / (k + 1):
+            assert key in est

@@ -53,3 +53,35 @@ class BloomFilter:
         return (df.join(found, column, "left")
                 .withColumn(out, F.coalesce(F.col("_all") == 1, F.lit(False)))
                 .drop("_all"))
+
+
+def _reduce_counters(counts, k: int):
+    """Keep at most ``k`` counters: subtract the (k+1)-th largest count from
+    all and drop those that reach zero (the Misra-Gries step)."""
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    kept = counts[counts > cut] - cut
+    return kept
+
+
+def frequent_items(df: DataFrame, column: str, k: int) -> DataFrame:
+    """Misra-Gries summaries of ``column``, one per task, summed per value.
+
+    Each task folds its Arrow batches into at most ``k`` counters, so its
+    memory is bounded by ``k`` plus one batch, whatever the data size.
+    Summed over tasks, a value's estimate ``est`` satisfies
+    ``count - N / (k + 1) <= est <= count`` (N = non-NULL rows), and every
+    value with ``count > N / (k + 1)`` is present.  The summed table has at
+    most ``k`` rows per input partition."""
+    import pandas as pd
+
+    def summarise(batches):
+        counts = pd.Series(dtype="int64")
+        for pdf in batches:
+            batch = pdf[column].dropna().value_counts()
+            counts = _reduce_counters(counts.add(batch, fill_value=0).astype("int64"), k)
+        yield pd.DataFrame({column: counts.index.astype(object), "est": counts.values.astype("int64")})
+
+    summaries = df.select(column).mapInPandas(summarise, f"{column} string, est long")
+    return summaries.groupBy(column).agg(F.sum("est").alias("est"))

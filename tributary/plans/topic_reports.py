@@ -252,18 +252,23 @@ def late_messages(spark: SparkSession, folder: str, threshold_seconds: float = 6
             .where(F.col("lateness_seconds") > threshold_seconds))
 
 
-def heavy_hitter_emails(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
-    """E-mails producing at least ``share`` of all messages.
+def heavy_hitter_emails(spark: SparkSession, folder: str, share: float = 0.01, counters: int = 2000) -> DataFrame:
+    """E-mails producing at least ``share`` of all messages, in bounded memory.
+
+    Misra-Gries summaries with ``counters`` counters per task undercount an
+    e-mail by at most N / (counters + 1) (0.05% of N for the default), so
+    keeping estimates of at least ``share`` minus that error finds every
+    e-mail at ``share`` and none below ``0.9 * share``.  The message total
+    is a one-row aggregate joined by broadcast."""
+    from tributary.operators.sketches import frequent_items
 
-    Counting is a map-side-combined aggregate, so each task holds one counter
-    per distinct e-mail it sees and the shuffle carries counts, not messages.
-    The total is a one-row aggregate joined by broadcast."""
     rows = decoded(spark, folder, keep=("partition",), unique=True)
     total = rows.agg(F.count(F.lit(1)).alias("_n"))
-    counts = rows.where(F.col("email").isNotNull()).groupBy("email").agg(F.count(F.lit(1)).alias("_c"))
-    return (counts.crossJoin(F.broadcast(total))
-            .where(F.col("_c") >= F.lit(share) * F.col("_n"))
-            .select("email", F.col("_c").cast("double").alias("est_messages")))
+    summary = frequent_items(rows.where(F.col("email").isNotNull()), "email", counters)
+    slack = 1.0 / (counters + 1)
+    return (summary.crossJoin(F.broadcast(total))
+            .where(F.col("est") >= (F.lit(share) - F.lit(slack)) * F.col("_n"))
+            .select("email", F.col("est").cast("double").alias("est_messages")))
 
 
 def approx_distinct_emails_daily(spark: SparkSession, folder: str, lg_config_k: int = 14) -> DataFrame:
