@@ -152,7 +152,9 @@ def stale_profiles(spark: SparkSession, folder: str, min_age_days: int = 90) ->
     """Stored profiles with no write in the topic and at least
     ``min_age_days`` old at the topic's last timestamp."""
     as_of = topic(spark, folder).agg(F.max("timestamp").alias("_as_of"))
-    written = decoded(spark, folder, keep=()).where(F.col("email").isNotNull()).select("email")
+    # Distinct first: combined map-side, so each e-mail crosses the shuffle
+    # once per task rather than once per message.
+    written = decoded(spark, folder, keep=()).where(F.col("email").isNotNull()).select("email").distinct()
     stale = _store(spark, folder).join(written, "email", "left_anti").crossJoin(F.broadcast(as_of))
     age = whole_days_between(F.col("written_at"), F.col("_as_of"))
     return stale.select("email", "written_at", age.alias("age_days")).where(F.col("age_days") >= min_age_days)
