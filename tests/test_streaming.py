@@ -165,3 +165,16 @@ def test_daily_load_is_idempotent_per_date(spark):
     once = producer.daily_load(spark, ODD)
     again = spark.read.parquet(table).select(*once.columns)
     assert rows_of(again) == rows_of(once)
+
+
+def test_keyed_stream_ignores_batch_boundaries_and_restarts(spark):
+    # The topic cut into many small files, read one file per micro-batch.
+    run = new_run_dir(spark, "test_keyed_batches")
+    topic(spark, ODD).write.option("maxRecordsPerFile", "400").parquet(f"{run}/topic")
+    jobs._keyed_stream(spark, f"{run}/topic", run, max_files_per_trigger=1)
+    query = jobs._keyed_stream(spark, f"{run}/topic", run, max_files_per_trigger=1)
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 0
+    from tributary.sinks.keyed import read_keyed
+
+    assert rows_of(read_keyed(spark, f"{run}/keyed")) == rows_of(K.table_upsert(spark, ODD))
+    assert spark.read.parquet(f"{run}/keyed").select("_batch").distinct().count() > 5

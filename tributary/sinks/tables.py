@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tributary.workspace import path_is_file
 
 
 def _fs(spark: SparkSession, path: str):
@@ -61,5 +60,3 @@ def overwrite_partitions(df: DataFrame, path: str, column: str, partitions_loade
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(path))
 
-
-__all__ = ["committed_versions", "write_version", "read_current", "overwrite_partitions", "path_is_file"]

@@ -125,11 +125,13 @@ def checkpoint_resume(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{run}/table").select("partition", "offset", *RECORD_FIELDS)
 
 
-def _keyed_stream(spark: SparkSession, topic_path: str, run: str, base: DataFrame | None = None):
+def _keyed_stream(spark: SparkSession, topic_path: str, run: str, base: DataFrame | None = None,
+                  max_files_per_trigger: int | None = None):
     table, metrics = f"{run}/keyed", f"{run}/rejected"
     if base is not None:
         load_base(base, table)
-    rows = decode_messages(stream_topic(spark, topic_path), keep=("partition", "offset", "timestamp"))
+    rows = decode_messages(stream_topic(spark, topic_path, max_files_per_trigger),
+                           keep=("partition", "offset", "timestamp"))
 
     def land(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
