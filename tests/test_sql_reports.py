@@ -19,6 +19,7 @@ CASES = [
     (producer.produce_profiles, producer.PRODUCE_PROFILES_SQL),
     (producer.api_duplicate_people, producer.API_DUPLICATE_PEOPLE_SQL),
     (producer.daily_load, producer.DAILY_LOAD_SQL),
+    (producer.all_results_flatten, producer.ALL_RESULTS_FLATTEN_SQL),
 ]
 
 

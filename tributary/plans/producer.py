@@ -306,3 +306,33 @@ SELECT r.run_date, r.request_id, r.full_name, r.gender, r.location, r.city, r.co
        r.postcode_is_number, r.latitude, r.longitude, r.email
 FROM ({_RECORDS_SQL}) r JOIN chosen c ON c.run_id = r.run_id AND c.try_number = r.try_number
 """
+
+ALL_RESULTS_FLATTEN_SQL = r"""
+WITH r AS (SELECT request_id, TRY(json(body)) AS j FROM api_responses),
+e AS (SELECT request_id, j, unnest(range(CAST(json_array_length(j, '$.results') AS BIGINT))) AS pos
+      FROM r WHERE j IS NOT NULL AND json_type(j) = 'OBJECT' AND json_type(j, '$.results') = 'ARRAY'),
+p AS (SELECT request_id, pos, json_extract(j, '$.results[' || pos || ']') AS person FROM e),
+t AS (SELECT *,
+             json_extract_string(person, '$.location.coordinates.latitude') AS lat_text,
+             json_extract_string(person, '$.location.coordinates.longitude') AS lon_text
+      FROM p)
+SELECT request_id, CAST(pos AS INTEGER) AS position,
+       json_extract_string(person, '$.name.title') || '. ' || json_extract_string(person, '$.name.first')
+         || repeat(' ', 27) || json_extract_string(person, '$.name.last') AS full_name,
+       json_extract_string(person, '$.gender') AS gender,
+       json_extract_string(person, '$.location.street.number') || ',' || repeat(' ', 26)
+         || json_extract_string(person, '$.location.street.name') AS location,
+       json_extract_string(person, '$.location.city') AS city,
+       json_extract_string(person, '$.location.country') AS country,
+       json_extract_string(person, '$.location.postcode') AS postcode_text,
+       CASE WHEN json_type(person, '$.location.postcode') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') THEN true
+            WHEN json_type(person, '$.location.postcode') IS NULL
+              OR json_type(person, '$.location.postcode') = 'NULL' THEN NULL
+            ELSE false END AS postcode_is_number,
+       CASE WHEN regexp_full_match(trim(lat_text), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+            THEN CAST(trim(lat_text) AS DOUBLE) END AS latitude,
+       CASE WHEN regexp_full_match(trim(lon_text), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+            THEN CAST(trim(lon_text) AS DOUBLE) END AS longitude,
+       json_extract_string(person, '$.email') AS email
+FROM t
+"""
