@@ -336,3 +336,20 @@ SELECT request_id, CAST(pos AS INTEGER) AS position,
        json_extract_string(person, '$.email') AS email
 FROM t
 """
+
+
+def fetch_and_produce(spark: SparkSession, requests: int, client, run_dir: str,
+                      partitions: int | None = None) -> dict:
+    """The producer run end to end: fetch ``requests`` responses from the
+    API in parallel (``client`` as in ``sources.api``), land the raw bodies
+    first (the API cannot be replayed), then flatten, publish and quarantine
+    them.  Returns the paths written, ``responses`` included."""
+    from tributary.sources.api import fetch_responses
+
+    slots = partitions or spark.sparkContext.defaultParallelism
+    ids = spark.range(requests, numPartitions=slots).select(F.col("id").alias("request_id"))
+    landed = f"{run_dir}/responses"
+    fetch_responses(ids, client).write.parquet(landed)
+    paths = produce(spark, spark.read.parquet(landed), run_dir)
+    paths["responses"] = landed
+    return paths
