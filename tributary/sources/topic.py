@@ -36,7 +36,7 @@ def stream_topic(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(path)
 
 
-def kafka_stream(spark: SparkSession, servers: str, topic: str,
+def stream_from_kafka(spark: SparkSession, servers: str, topic: str,
                  starting_offsets: str = "earliest",
                  max_offsets_per_trigger: int | None = None) -> DataFrame:
     """The same stream from a Kafka broker (needs the Kafka connector on the

@@ -2,7 +2,7 @@
 
 Every job reads the topic folder with the envelope schema, writes under a
 checkpoint in a fresh run folder, and returns the table it wrote.  Against a
-broker, ``sources.topic.kafka_stream`` gives the same stream.
+broker, ``sources.topic.stream_from_kafka`` gives the same stream.
 """
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
