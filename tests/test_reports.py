@@ -378,3 +378,23 @@ def test_fetch_delay(spark):
     for d, hours in per.items():
         assert got[d].responses == len(hours)
         assert abs(got[d].min_delay_hours - min(hours)) < 1e-6 and abs(got[d].max_delay_hours - max(hours)) < 1e-6
+
+
+def test_replayed_payloads(spark):
+    raw = spark.read.parquet(f"{ODD}/user_topic.parquet").collect()
+    msgs = {}
+    for r in raw:
+        if r.value is not None:
+            msgs[(r.topic, r.partition, r.offset)] = r
+    by_value = collections.defaultdict(list)
+    for r in msgs.values():
+        by_value[bytes(r.value)].append(r)
+    want = {}
+    for group in by_value.values():
+        if len(group) >= 2:
+            first = min(group, key=lambda r: (r.timestamp, r.partition, r.offset))
+            span = (max(r.timestamp for r in group) - min(r.timestamp for r in group)).total_seconds()
+            want[(first.partition, first.offset)] = (len(group), round(span, 6))
+    got = {(r.first_partition, r.first_offset): (r.occurrences, round(r.span_seconds, 6))
+           for r in R.replayed_payloads(spark, ODD).collect()}
+    assert got == want

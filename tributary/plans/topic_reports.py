@@ -124,17 +124,25 @@ def exact_duplicate_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def replayed_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """Payloads published more than once at different offsets."""
-    t = unique_messages(topic(spark, folder)).where(F.col("value").isNotNull())
-    first = F.min_by(F.struct("partition", "offset"), F.struct("timestamp", "partition", "offset"))
-    groups = (t.groupBy("value")
-              .agg(F.count(F.lit(1)).alias("occurrences"), first.alias("_first"),
+    """Payloads published more than once at different offsets.
+
+    Messages are grouped by a SHA-256 digest of their bytes rather than the
+    bytes themselves, so the shuffle carries 32 bytes and the decoded e-mail
+    per message instead of whole payloads."""
+    t = topic(spark, folder).where(F.col("value").isNotNull())
+    email = F.from_json(message_text(F.col("value")), "email STRING")["email"]
+    msgs = (t.select("topic", "partition", "offset", "timestamp",
+                     F.sha2(F.col("value"), 256).alias("_digest"), email.alias("email"))
+            .dropDuplicates(["topic", "partition", "offset"]))
+    order = F.struct("timestamp", "partition", "offset")
+    groups = (msgs.groupBy("_digest")
+              .agg(F.count(F.lit(1)).alias("occurrences"),
+                   F.min_by(F.struct("partition", "offset", "email"), order).alias("_first"),
                    F.min("timestamp").alias("_t0"), F.max("timestamp").alias("_t1"))
               .where(F.col("occurrences") >= 2))
-    email = F.from_json(message_text(F.col("value")), "email STRING")["email"]
     return groups.select(F.col("_first.partition").alias("first_partition"),
                          F.col("_first.offset").alias("first_offset"),
-                         "occurrences", email.alias("email"),
+                         "occurrences", F.col("_first.email").alias("email"),
                          seconds_between(F.col("_t0"), F.col("_t1")).alias("span_seconds"))
 
 
