@@ -178,3 +178,17 @@ def test_keyed_stream_ignores_batch_boundaries_and_restarts(spark):
 
     assert rows_of(read_keyed(spark, f"{run}/keyed")) == rows_of(K.table_upsert(spark, ODD))
     assert spark.read.parquet(f"{run}/keyed").select("_batch").distinct().count() > 5
+
+
+def test_compacted_keyed_table_reads_the_same(spark):
+    from tributary.sinks.keyed import compact_keyed, read_keyed
+
+    run = new_run_dir(spark, "test_compact")
+    topic(spark, ODD).write.option("maxRecordsPerFile", "1500").parquet(f"{run}/topic")
+    jobs._keyed_stream(spark, f"{run}/topic", run, base=read_table(spark, ODD, "profile_store"),
+                       max_files_per_trigger=2)
+    before = rows_of(read_keyed(spark, f"{run}/keyed", with_written_at=True))
+    upto = compact_keyed(spark, f"{run}/keyed")
+    assert upto >= 1
+    assert rows_of(read_keyed(spark, f"{run}/keyed", with_written_at=True)) == before
+    assert before == rows_of(K.store_merge(spark, ODD))

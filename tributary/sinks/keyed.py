@@ -39,8 +39,43 @@ def load_base(store: DataFrame, table: str) -> None:
     _write_part(base, table, -1)
 
 
+def _latest_snapshot(spark: SparkSession, table: str):
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(f"{table}_snapshots")
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    done = [int(st.getPath().getName()[len("upto="):]) for st in fs.listStatus(root)
+            if st.getPath().getName().startswith("upto=") and fs.exists(st.getPath().suffix("/_SUCCESS"))]
+    return max(done) if done else None
+
+
+def _current_rows(spark: SparkSession, table: str) -> DataFrame:
+    """Rows to merge: the newest snapshot plus the parts landed after it
+    (found by partition pruning on the batch id), or all parts."""
+    parts = spark.read.parquet(table)
+    upto = _latest_snapshot(spark, table)
+    if upto is None:
+        return parts.drop(PART)
+    snapshot = spark.read.parquet(f"{table}_snapshots/upto={upto}")
+    return snapshot.unionByName(parts.where(F.col(PART) > upto).drop(PART))
+
+
 def read_keyed(spark: SparkSession, table: str, with_written_at: bool = False) -> DataFrame:
     """The current keyed table: last write per e-mail over all parts."""
-    parts = spark.read.parquet(table)
     values = (*VALUE_FIELDS, "written_at") if with_written_at else VALUE_FIELDS
-    return last_write(parts, "email", order=ORDER, values=values)
+    return last_write(_current_rows(spark, table), "email", order=ORDER, values=values)
+
+
+def compact_keyed(spark: SparkSession, table: str) -> int:
+    """Write the current table (with its order columns) as a snapshot of
+    every part landed so far; later reads merge only the snapshot and the
+    newer parts.  Parts are never deleted, and a snapshot that did not
+    finish has no ``_SUCCESS`` and is ignored.  Returns the last batch id
+    the snapshot covers."""
+    parts = spark.read.parquet(table)
+    upto = parts.agg(F.max(PART)).first()[0]
+    rows = last_write(_current_rows(spark, table), "email", order=ORDER,
+                      values=(*VALUE_FIELDS, "written_at"), keep_order=True)
+    rows.select("email", *VALUE_FIELDS, "written_at", *ORDER).write.parquet(f"{table}_snapshots/upto={upto}")
+    return upto
