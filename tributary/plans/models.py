@@ -7,9 +7,9 @@ next to the predictions, so a run can be audited and reused.
 
 import logging
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -28,8 +28,15 @@ def is_holdout(email: Column) -> Column:
     return F.pmod(F.xxhash64(F.lit(HOLDOUT_SEED), email), F.lit(HOLDOUT_BUCKETS)) == 0
 
 
-def _save(spark: SparkSession, model, run: str, accuracy: float, holdout_rows: int) -> None:
+def _saved(model, run: str):
+    """Save the fitted pipeline and return it loaded back.  Predictions come
+    from the saved model, and the loaded copy carries no training summary
+    (which holds a reference to the session that tasks cannot serialise)."""
     model.write().overwrite().save(f"{run}/model")
+    return PipelineModel.load(f"{run}/model")
+
+
+def _save_metrics(spark: SparkSession, run: str, accuracy: float, holdout_rows: int) -> None:
     spark.createDataFrame([(float(accuracy), int(holdout_rows))], "holdout_accuracy double, holdout_rows long") \
         .write.mode("overwrite").parquet(f"{run}/metrics")
     log.info("model saved to %s: holdout accuracy %.4f on %d rows", run, accuracy, holdout_rows)
@@ -66,13 +73,13 @@ def gender_from_name(spark: SparkSession, folder: str) -> DataFrame:
         HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=1 << 18),
         LogisticRegression(featuresCol="_features", labelCol="_label", regParam=0.001, maxIter=30),
     ])
-    model = pipeline.fit(rows.where(~F.col("is_holdout") & F.col("_label").isNotNull()))
+    model = _saved(pipeline.fit(rows.where(~F.col("is_holdout") & F.col("_label").isNotNull())), run)
     scored = model.transform(rows).withColumn("probability_male", vector_to_array("probability")[1])
     scored = scored.withColumn(
         "predicted_gender", F.when(F.col("probability_male") >= 0.5, "male").otherwise("female"))
     truth = scored.withColumn("_truth", F.when(F.col("_label") == 1.0, "male").when(F.col("_label") == 0.0, "female"))
     acc, n = _holdout_accuracy(truth, "_truth", "predicted_gender")
-    _save(spark, model, run, acc, n)
+    _save_metrics(spark, run, acc, n)
     return _land(spark, scored.select("email", "predicted_gender", "probability_male", "is_holdout"), run)
 
 
@@ -100,10 +107,10 @@ def country_from_coordinates(spark: SparkSession, folder: str) -> DataFrame:
                                maxBins=256, seed=11),
         IndexToString(inputCol="prediction", outputCol="predicted_country", labels=indexer.labels),
     ])
-    model = pipeline.fit(train)
+    model = _saved(pipeline.fit(train), run)
     scored = model.transform(rows)
     acc, n = _holdout_accuracy(scored, "country", "predicted_country")
-    _save(spark, model, run, acc, n)
+    _save_metrics(spark, run, acc, n)
     return _land(spark, scored.select("email", "predicted_country", "is_holdout"), run)
 
 
@@ -113,8 +120,9 @@ def location_clusters(spark: SparkSession, folder: str, k: int = 8) -> DataFrame
     run = new_run_dir(spark, "location_clusters")
     rows = _points(spark, folder).select("email", "latitude", "longitude")
     assembled = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="_features").transform(rows)
-    model = KMeans(featuresCol="_features", predictionCol="cluster", k=k, seed=3).fit(assembled)
-    model.write().overwrite().save(f"{run}/model")
+    fitted = KMeans(featuresCol="_features", predictionCol="cluster", k=k, seed=3).fit(assembled)
+    fitted.write().overwrite().save(f"{run}/model")
+    model = KMeansModel.load(f"{run}/model")
     centers = spark.createDataFrame([(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())],
                                     "cluster int, center_latitude double, center_longitude double")
     clustered = model.transform(assembled).select("email", "cluster", "latitude", "longitude")
