@@ -13,18 +13,26 @@ from pyspark.sql import DataFrame, functions as F
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """``nodes(node)``, ``edges(src, dst)`` -> ``(node, component)`` where
-    ``component`` is the smallest node of the node's component."""
+    ``component`` is the smallest node of the node's component.
+
+    Each round has two steps: every node takes the smallest label among its
+    neighbours, then jumps to its label's own label (the label of a node of
+    the same component).  The jump halves long chains, so the number of
+    rounds grows with the logarithm of the longest path, not its length."""
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
     for _ in range(max_rounds):
-        offers = (both.join(labels.withColumnRenamed("src", "_x"), both["dst"] == labels["node"])
+        offers = (both.join(labels, both["dst"] == labels["node"])
                   .select(F.col("src").alias("node"), F.col("label").alias("offer")))
         best = offers.groupBy("node").agg(F.min("offer").alias("offer"))
-        new = (labels.join(best, "node", "left")
-               .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                       (F.col("offer") < F.col("label")).alias("_moved")))
-        new = new.checkpoint()
+        step = (labels.join(best, "node", "left")
+                .select("node", F.col("label").alias("_old"),
+                        F.least("label", F.coalesce("offer", "label")).alias("_label")))
+        hop = step.select(F.col("node").alias("_label"), F.col("_label").alias("_hop"))
+        new = (step.join(hop, "_label", "left")
+               .select("node", F.least("_label", F.coalesce("_hop", "_label")).alias("label"), "_old"))
+        new = new.withColumn("_moved", F.col("label") < F.col("_old")).drop("_old").checkpoint()
         if new.where(F.col("_moved")).limit(1).count() == 0:
             return new.select("node", F.col("label").alias("component"))
         labels = new.drop("_moved")
