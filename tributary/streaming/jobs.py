@@ -5,6 +5,8 @@ checkpoint in a fresh run folder, and returns the table it wrote.  Against a
 broker, ``sources.topic.stream_from_kafka`` gives the same stream.
 """
 
+import contextlib
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tributary.functions.codec import encode_record, is_json_object, message_text
@@ -76,13 +78,39 @@ def throttled_ingest(spark: SparkSession, folder: str, max_rows: int = 10_000) -
     return spark.read.parquet(f"{run}/table").select(*RECORD_FIELDS)
 
 
-def stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
+@contextlib.contextmanager
+def _state_store(spark: SparkSession, provider: str | None):
+    """Start queries inside the block on ``provider``.  The provider is read
+    when a query first starts and kept in its checkpoint, so the session's
+    own setting is restored right after."""
+    if provider is None:
+        yield
+        return
+    previous = spark.conf.get(_STATE_STORE_CONF, None)
+    spark.conf.set(_STATE_STORE_CONF, provider)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(_STATE_STORE_CONF)
+        else:
+            spark.conf.set(_STATE_STORE_CONF, previous)
+
+
+def stream_dedup(spark: SparkSession, folder: str, state_store: str | None = ROCKSDB_STATE_STORE) -> DataFrame:
     """The ingest with rows landed twice dropped, however far apart the
-    copies arrive (the message ids seen so far are kept as state)."""
+    copies arrive.  Every message id seen is kept as state, which grows with
+    the topic, so the state lives in RocksDB (on local disk, spilled and
+    checkpointed incrementally) rather than in executor memory."""
     run = new_run_dir(spark, "stream_dedup")
     stream = stream_topic(spark, _topic_path(folder)).dropDuplicates(list(MESSAGE_ID))
     rows = decode_messages(stream, keep=("partition", "offset", "timestamp"))
-    run_available_now(_append(rows, run))
+    with _state_store(spark, state_store):
+        run_available_now(_append(rows, run))
     return spark.read.parquet(f"{run}/table")
 
 
