@@ -398,3 +398,18 @@ def test_replayed_payloads(spark):
     got = {(r.first_partition, r.first_offset): (r.occurrences, round(r.span_seconds, 6))
            for r in R.replayed_payloads(spark, ODD).collect()}
     assert got == want
+
+
+def test_superseded_fetches(spark):
+    from tributary.plans import producer
+
+    runs = spark.read.parquet(f"{ODD}/dag_runs.parquet").collect()
+    chosen = {}
+    for r in runs:
+        if r.state == "success" and (r.logical_date not in chosen or r.started_at > chosen[r.logical_date].started_at):
+            chosen[r.logical_date] = r
+    landed = {(r.run_id, r.try_number) for r in chosen.values()}
+    per_day = collections.Counter(r.run_date for r in spark.read.parquet(f"{ODD}/api_responses.parquet").collect()
+                                  if (r.run_id, r.try_number) not in landed)
+    got = {r.run_date: r.responses for r in producer.superseded_fetches(spark, ODD).collect()}
+    assert got == dict(per_day)

@@ -353,3 +353,18 @@ def fetch_and_produce(spark: SparkSession, requests: int, client, run_dir: str,
     paths = produce(spark, spark.read.parquet(landed), run_dir)
     paths["responses"] = landed
     return paths
+
+
+def superseded_fetches(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run date, responses fetched by tries that the daily load does not
+    land (failed, still running, or replaced by a later successful try), and
+    how many of them would have given a record: the API calls retries waste."""
+    responses = _responses(spark, folder).select("run_date", "run_id", "try_number", "body")
+    # One chosen try per logical date: small by construction.
+    landed = chosen_tries(read_table(spark, folder, "dag_runs"))
+    wasted = responses.join(F.broadcast(landed), ["run_id", "try_number"], "left_anti")
+    c = classify_responses(wasted, keep=("run_date", "run_id", "try_number"))
+    return (c.groupBy("run_date")
+            .agg(F.count(F.lit(1)).alias("responses"),
+                 F.count_distinct("run_id", "try_number").alias("tries"),
+                 F.sum(F.col("reason").isNull().cast("long")).alias("records")))
