@@ -20,6 +20,7 @@ CASES = [
     (producer.api_duplicate_people, producer.API_DUPLICATE_PEOPLE_SQL),
     (producer.daily_load, producer.DAILY_LOAD_SQL),
     (producer.all_results_flatten, producer.ALL_RESULTS_FLATTEN_SQL),
+    (producer.superseded_fetches, producer.SUPERSEDED_FETCHES_SQL),
 ]
 
 

@@ -368,3 +368,13 @@ def superseded_fetches(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("responses"),
                  F.count_distinct("run_id", "try_number").alias("tries"),
                  F.sum(F.col("reason").isNull().cast("long")).alias("records")))
+
+SUPERSEDED_FETCHES_SQL = f"""
+WITH chosen AS (SELECT arg_max(run_id, started_at) AS run_id, arg_max(try_number, started_at) AS try_number
+                FROM dag_runs WHERE state = 'success' GROUP BY logical_date),
+c AS ({_CLASSIFIED_SQL})
+SELECT c.run_date, count(*) AS responses, count(DISTINCT (c.run_id, c.try_number)) AS tries,
+       CAST(count(*) FILTER (WHERE c.reason IS NULL) AS BIGINT) AS records
+FROM c WHERE NOT EXISTS (SELECT 1 FROM chosen h WHERE h.run_id = c.run_id AND h.try_number = c.try_number)
+GROUP BY c.run_date
+"""
