@@ -114,13 +114,16 @@ def null_email_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_duplicate_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Message ids (topic, partition, offset) landed more than once, with
-    whether all copies are identical in every column."""
+    whether all copies are identical in every column (NULL equals NULL).
+
+    Copies are compared through their smallest and largest row, so no
+    distinct expansion is needed, and payloads travel as SHA-256 digests."""
     t = topic(spark, folder)
-    whole_row = F.struct("key", "value", "timestamp", "timestampType")
+    row = F.struct(F.sha2(F.col("value"), 256).alias("digest"), "key", "timestamp", "timestampType")
     return (t.groupBy("topic", "partition", "offset")
-            .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(whole_row).alias("_versions"))
+            .agg(F.count(F.lit(1)).alias("copies"), F.min(row).alias("_lo"), F.max(row).alias("_hi"))
             .where(F.col("copies") > 1)
-            .select("topic", "partition", "offset", "copies", (F.col("_versions") == 1).alias("identical")))
+            .select("topic", "partition", "offset", "copies", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")))
 
 
 def replayed_payloads(spark: SparkSession, folder: str) -> DataFrame:
