@@ -59,3 +59,33 @@ def test_schema_drift_counts_names_once_per_message(spark):
     folder = write_topic(spark, rows)
     got = {r.field: (r.messages, r.declared) for r in R.schema_drift_report(spark, folder).collect()}
     assert got == {"email": (1, True), "Email": (1, False), "city": (1, True)}
+
+
+def test_resume_offsets_rules(spark):
+    from tributary.schemas import COMMIT_SCHEMA
+    from tributary.streaming import jobs
+
+    rows = [msg(p, o, '{"email": "e%d_%d"}' % (p, o), seconds=o) for p in (0, 1, 2) for o in range(10, 20)]
+    rows.append(msg(0, 15, '{"email": "e0_15"}', seconds=15))  # landed twice, stays twice
+    folder = write_topic(spark, rows)
+    done = datetime.datetime(2025, 3, 2)
+    commits = [(0, "user_data", 0, 10, 13, done), (0, "user_data", 0, 10, 13, done),  # logged twice
+               (1, "user_data", 0, 13, 15, done), (2, "user_data", 0, 15, 18, None),   # never committed
+               (0, "user_data", 1, 10, 12, None)]                                      # nothing committed
+    spark.createDataFrame(commits, COMMIT_SCHEMA).write.parquet(f"{folder}/ingest_commits.parquet")
+    got = sorted((r.partition, r.offset) for r in jobs.checkpoint_resume(spark, folder).collect())
+    want = sorted([(0, o) for o in range(15, 20)] + [(0, 15)] + [(1, o) for o in range(10, 20)]
+                  + [(2, o) for o in range(10, 20)])
+    assert got == want
+
+
+def test_quarantine_reason_per_payload(spark):
+    from pyspark.sql import functions as F
+
+    from tributary.streaming.jobs import quarantine_reason
+
+    # Made-up payloads, one per reason, and two readable ones.
+    payloads = [None, b"\xff\xfe{}", b"  \t ", b"", b'{"a": 1', b"null", b"[1]", b"{}", b'{"email": "x"}']
+    df = spark.createDataFrame([(p,) for p in payloads], "value binary")
+    got = [r[0] for r in df.select(quarantine_reason(F.col("value"), F.col("value").cast("string"))).collect()]
+    assert got == ["null", "bad_utf8", "blank", "blank", "not_object", "not_object", "not_object", None, None]
