@@ -89,3 +89,22 @@ def test_quarantine_reason_per_payload(spark):
     df = spark.createDataFrame([(p,) for p in payloads], "value binary")
     got = [r[0] for r in df.select(quarantine_reason(F.col("value"), F.col("value").cast("string"))).collect()]
     assert got == ["null", "bad_utf8", "blank", "blank", "not_object", "not_object", "not_object", None, None]
+
+
+def test_top_emails_ties_by_binary_order(spark):
+    # Made-up e-mails with equal counts: binary order puts "B" before "a" and "z" before "é".
+    emails = ["a@x", "B@x", "é@x", "z@x"]
+    rows = [msg(0, i * 10 + j, '{"email": "%s"}' % e) for i, e in enumerate(emails) for j in range(2)]
+    rows.append(msg(0, 1000, '{"email": "z@x"}'))
+    folder = write_topic(spark, rows)
+    got = [(r.rank, r.email, r.messages) for r in R.top_emails(spark, folder).orderBy("rank").collect()]
+    assert got == [(1, "z@x", 3), (2, "B@x", 2), (3, "a@x", 2), (4, "é@x", 2)]
+
+
+def test_late_messages_threshold_is_strict(spark):
+    rows = [msg(0, 1, "{}", seconds=1000), msg(0, 2, "{}", seconds=400),   # 600 s behind: not reported
+            msg(0, 3, "{}", seconds=399), msg(0, 4, "{}", seconds=2000),  # 601 s behind: reported
+            msg(1, 1, "{}", seconds=0)]
+    folder = write_topic(spark, rows)
+    got = [(r.partition, r.offset, r.lateness_seconds) for r in R.late_messages(spark, folder).collect()]
+    assert got == [(0, 3, 601.0)]
