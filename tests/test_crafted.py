@@ -108,3 +108,16 @@ def test_late_messages_threshold_is_strict(spark):
     folder = write_topic(spark, rows)
     got = [(r.partition, r.offset, r.lateness_seconds) for r in R.late_messages(spark, folder).collect()]
     assert got == [(0, 3, 601.0)]
+
+
+def test_last_write_takes_the_whole_row(spark):
+    from tributary.plans import keyed_reports as K
+
+    rows = [msg(1, 5, '{"email": "a@x", "city": "Old", "country": "C1"}', seconds=10),
+            msg(0, 9, '{"email": "a@x", "city": "Mid", "country": "C2"}', seconds=20),
+            msg(1, 7, '{"email": "a@x", "country": "C3"}', seconds=20),   # same time, higher partition
+            msg(0, 8, '{"email": "A@x", "city": "Other"}', seconds=30),   # another key: case matters
+            msg(0, 10, '{"city": "nobody"}', seconds=40)]                 # NULL key: rejected
+    folder = write_topic(spark, rows)
+    got = {r.email: (r.city, r.country) for r in K.table_upsert(spark, folder).collect()}
+    assert got == {"a@x": (None, "C3"), "A@x": ("Other", None)}
