@@ -121,3 +121,18 @@ def test_last_write_takes_the_whole_row(spark):
     folder = write_topic(spark, rows)
     got = {r.email: (r.city, r.country) for r in K.table_upsert(spark, folder).collect()}
     assert got == {"a@x": (None, "C3"), "A@x": ("Other", None)}
+
+
+def test_history_treats_nan_and_null_as_equal(spark):
+    from tributary.plans import history
+
+    rows = [msg(0, 1, '{"email": "a@x", "latitude": NaN, "city": null}', seconds=0),
+            msg(0, 2, '{"email": "a@x", "latitude": NaN}', seconds=10),             # same version
+            msg(0, 3, '{"email": "a@x", "latitude": 1.5}', seconds=20),             # new version
+            msg(0, 3, '{"email": "a@x", "latitude": 1.5}', seconds=20),             # landed twice
+            msg(0, 4, '{"email": "a@x", "latitude": 1.5, "city": "C"}', seconds=30)]
+    folder = write_topic(spark, rows)
+    got = sorted((r.version, r.messages, r.city, r.is_current) for r in history.profile_history(spark, folder).collect())
+    assert got == [(1, 2, None, False), (2, 1, None, False), (3, 1, "C", True)]
+    changes = {r.version: r.changed_fields for r in history.profile_changes(spark, folder).collect()}
+    assert changes == {2: ["latitude"], 3: ["city"]}
