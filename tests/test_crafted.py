@@ -136,3 +136,20 @@ def test_history_treats_nan_and_null_as_equal(spark):
     assert got == [(1, 2, None, False), (2, 1, None, False), (3, 1, "C", True)]
     changes = {r.version: r.changed_fields for r in history.profile_changes(spark, folder).collect()}
     assert changes == {2: ["latitude"], 3: ["city"]}
+
+
+def test_store_diff_compares_nan_and_null_as_equal(spark):
+    from tributary.plans import keyed_reports as K
+
+    rows = [msg(0, 1, '{"email": "same@x", "full_name": "F", "latitude": NaN, "postcode": 5}'),
+            msg(0, 2, '{"email": "moved@x", "full_name": "F", "city": "New"}'),
+            msg(0, 3, '{"email": "new@x"}')]
+    folder = write_topic(spark, rows)
+    store = [("same@x", "F", None, None, None, None, 5, float("nan"), None, T0),
+             ("moved@x", "F", None, None, "Old", None, None, None, None, T0),
+             ("kept@x", None, None, None, None, None, None, None, None, T0)]
+    spark.createDataFrame(store, "email string, full_name string, gender string, location string, city string, "
+                                 "country string, postcode int, latitude float, longitude float, written_at timestamp") \
+        .write.parquet(f"{folder}/profile_store.parquet")
+    got = {r.email: r.change for r in K.store_diff(spark, folder).collect()}
+    assert got == {"same@x": "rewritten", "moved@x": "updated", "new@x": "inserted", "kept@x": "unchanged"}
