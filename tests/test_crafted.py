@@ -153,3 +153,15 @@ def test_store_diff_compares_nan_and_null_as_equal(spark):
         .write.parquet(f"{folder}/profile_store.parquet")
     got = {r.email: r.change for r in K.store_diff(spark, folder).collect()}
     assert got == {"same@x": "rewritten", "moved@x": "updated", "new@x": "inserted", "kept@x": "unchanged"}
+
+
+def test_spellings_fold_into_one_person(spark):
+    from tributary.plans import keyed_reports as K
+
+    rows = [msg(0, 1, '{"email": "A@x", "city": "one"}', seconds=0),
+            msg(0, 2, '{"email": " a@x ", "city": "two"}', seconds=10),
+            msg(0, 3, '{"email": "a@x", "city": "three"}', seconds=5),
+            msg(0, 4, '{"email": "   "}', seconds=1)]
+    folder = write_topic(spark, rows)
+    assert [(r.email_norm, r.spellings, r.messages) for r in R.distinct_people(spark, folder).collect()] == [("a@x", 3, 3)]
+    assert [(r.email, r.city) for r in K.table_upsert_normalized(spark, folder).collect()] == [("a@x", "two")]
