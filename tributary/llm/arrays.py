@@ -23,12 +23,12 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 16 << 20
 
 
 def shard_bits(texts: DataFrame, column: str) -> int:
     """Top bits that cut what is gathered from these texts into shards of about
-    32 MB of text each, at least eight."""
+    16 MB of text each, at least eight."""
     size = texts.agg(F.sum(F.octet_length(column))).first()[0] or 0
     return max(3, math.ceil(math.log2(size / SHARD_BYTES + 1)))
 

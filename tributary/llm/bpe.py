@@ -22,31 +22,28 @@ from tokenizers import Tokenizer
 from ..sources.tables import table_path
 from ..workspace import new_run_dir
 from .arrays import SortedTable, shard_bits
-from .words import WordReader, runs, spans
+from .words import WordReader, gather, runs
 
 HELD_BYTES = 16 << 20
 _WORDS = "shard int, keys binary, sizes binary, letters binary"
 
 
-def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    return data[spans(starts, sizes)]
-
-
 def _binary(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Array:
     """A column whose rows are the bytes between the bounds."""
     return pa.Array.from_buffers(kind, len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)])
 
 
 def _distinct_words(table: SortedTable) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gather_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = WordReader(fold_case=False)
         seen, held = np.zeros(0, np.uint64), []
 
         def flush() -> pa.RecordBatch:
             keys, sizes, letters = (np.concatenate([h[k] for h in held]) for k in range(3))
+            held.clear()
             order = np.argsort(keys)
             starts = np.cumsum(sizes) - sizes
-            keys, letters, sizes = keys[order], _gather(letters, starts[order], sizes[order]), sizes[order]
+            keys, letters, sizes = keys[order], gather(letters, starts[order], sizes[order]), sizes[order]
             cuts = table.cuts(keys)
             ends = np.append(0, np.cumsum(sizes))
             shards = np.flatnonzero(np.diff(cuts))
@@ -67,15 +64,15 @@ def _distinct_words(table: SortedTable) -> Callable[[Iterator[pa.RecordBatch]],
                 if not len(keys):
                     continue
                 sizes = words.ends[at] - words.starts[at]
-                held.append((keys, sizes, _gather(words.data, words.starts[at], sizes)))
+                held.append((keys, sizes, gather(words.data, words.starts[at], sizes)))
                 seen = np.sort(np.concatenate([seen, keys]), kind="stable")
                 if sum(len(h[2]) for h in held) > HELD_BYTES:
                     yield flush()
-                    seen, held = np.zeros(0, np.uint64), []
+                    seen = np.zeros(0, np.uint64)
         if held:
             yield flush()
 
-    return gather
+    return gather_words
 
 
 def _encoder(table: SortedTable, tokenizer: str) -> Callable[[pa.Table], pa.Table]:
@@ -88,8 +85,8 @@ def _encoder(table: SortedTable, tokenizer: str) -> Callable[[pa.Table], pa.Tabl
         order = np.argsort(keys)
         order = order[runs(keys[order])]
         text, counts, ids = letters.tobytes(), [], []
-        for part in range(0, len(order), 20_000):
-            words = [text[starts[i]:starts[i] + sizes[i]].decode("utf-8", "replace") for i in order[part:part + 20_000]]
+        for part in range(0, len(order), 5_000):
+            words = [text[starts[i]:starts[i] + sizes[i]].decode("utf-8", "replace") for i in order[part:part + 5_000]]
             found = [e.ids for e in model.encode_batch_fast(words, add_special_tokens=False)]
             counts.append(np.fromiter(map(len, found), np.int64, len(found)))
             ids.append(np.fromiter((i for f in found for i in f), np.uint32))
@@ -144,13 +141,13 @@ class WordTokenizer:
                     parts, held, known = [np.zeros(0, np.uint32)], 0, 0
                     for shard, here, there in table.find(keys):
                         size = table.column(shard, "size")[there].astype(np.int64)
-                        parts.append(_gather(table.column(shard, "ids"), table.column(shard, "start")[there].astype(np.int64), size))
+                        parts.append(gather(table.column(shard, "ids"), table.column(shard, "start")[there].astype(np.int64), size))
                         starts[here], sizes[here] = held + np.cumsum(size) - size, size
                         held, known = held + len(parts[-1]), known + len(here)
                     if known < len(keys):
                         raise ValueError("these texts have words that learn() was not given")
                     sizes = sizes[where]
-                    ids = _gather(np.concatenate(parts), starts[where], sizes)
+                    ids = gather(np.concatenate(parts), starts[where], sizes)
                     bounds = np.append(0, np.cumsum(sizes))[words.bounds]
                     counts.append(pa.array(np.diff(bounds)))
                     packed.append(_binary(ids, 4 * bounds, pa.binary()))
@@ -173,12 +170,12 @@ class WordTokenizer:
                 every = np.frombuffer(column.buffers()[2] or b"", np.uint32)
                 texts, row = [pa.array([], pa.string())], 0
                 while row < len(column):
-                    stop = max(row + 1, int(np.searchsorted(bounds, bounds[row] + 500_000, side="right")) - 1)
+                    stop = max(row + 1, int(np.searchsorted(bounds, bounds[row] + 1_000_000, side="right")) - 1)
                     own = every[bounds[row]:bounds[stop]]
                     ends = bounds[row:stop + 1] - bounds[row]
                     size = sizes[own]
                     size[ends[1:][np.diff(ends) > 0] - 1] -= 1  # no space after the last piece
-                    texts.append(_binary(_gather(letters, starts[own], size), np.append(0, np.cumsum(size))[ends], pa.string()))
+                    texts.append(_binary(gather(letters, starts[own], size), np.append(0, np.cumsum(size))[ends], pa.string()))
                     row = stop
                 yield pa.concat_arrays(texts)
 

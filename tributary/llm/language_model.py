@@ -41,16 +41,13 @@ def sentences(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return before, tokens, first
 
 
-def _merged(before: np.ndarray, tokens: np.ndarray, counts: np.ndarray | None) -> tuple[np.ndarray, ...]:
+def _merged(before: np.ndarray, tokens: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
     """Distinct pairs in the order of their hash, with added-up counts."""
     keys = pair(before, tokens)
     order = np.argsort(keys)
     keys = keys[order]
     first = runs(keys)
-    if counts is None:
-        total = np.diff(np.append(first, len(keys))).astype(np.float64)
-    else:
-        total = np.add.reduceat(counts[order], first) if len(first) else counts
+    total = np.add.reduceat(counts[order], first) if len(first) else counts
     return keys[first], before[order[first]], tokens[order[first]], total
 
 
@@ -73,18 +70,19 @@ def _pair_counter(pairs: SortedTable) -> Callable[[Iterator[pa.RecordBatch]], It
         held: list[tuple[np.ndarray, ...]] = []
 
         def flush() -> pa.RecordBatch:
-            keys, before, tokens, counts = _merged(*(np.concatenate([h[k] for h in held]) for k in (1, 2, 3)))
+            columns = [np.concatenate([h[k] for h in held]) for k in range(3)]
+            held.clear()
+            keys, before, tokens, counts = _merged(*columns)
             # Equal first words side by side shrink well when the shuffle compresses them.
             order = np.lexsort((before, pairs.shard(keys)))
-            return _blocks(pairs, keys, [before[order], tokens[order], counts[order].astype(np.float32)])
+            return _blocks(pairs, keys, [before[order], tokens[order], counts[order]])
 
         for batch in batches:
             for _, _, words in reader.read(batch.column(0)):
                 before, tokens, _ = sentences(words)
-                held.append(_merged(before, tokens, None))
+                held.append(_merged(before, tokens, np.ones(len(tokens), np.float32))[1:])
                 if sum(len(h[0]) for h in held) >= HELD_PAIRS:
                     yield flush()
-                    held = []
         if held:
             yield flush()
 
@@ -109,12 +107,13 @@ def _pair_merger(pairs: SortedTable, words: SortedTable) -> Callable[[pa.Table],
         # What each word's entry gains: as the later word its count and number
         # of different words before it; as the earlier word how many words
         # follow it once, twice and more often.
-        later, earlier = np.zeros((len(keys), 5)), np.zeros((len(keys), 5))
-        later[:, 0], later[:, 1] = counts, 1
-        earlier[:, 0] = np.where(before == START, counts, 0)
-        for k, seen in enumerate((counts == 1, counts == 2, counts > 2), start=2):
-            earlier[:, k] = seen
-        names, gains = _added(np.concatenate([tokens, before]), np.concatenate([later, earlier]))
+        later = _added(tokens, np.column_stack([counts, np.ones(len(counts))]))
+        opening = np.where(before == START, counts, 0)
+        earlier = _added(before, np.column_stack([opening, counts == 1, counts == 2, counts > 2]))
+        gains = np.zeros((len(later[0]) + len(earlier[0]), 5))
+        gains[:len(later[0]), :2] = later[1]
+        gains[len(later[0]):, [0, 2, 3, 4]] = earlier[1]
+        names, gains = _added(np.concatenate([later[0], earlier[0]]), gains)
         stats = [np.ascontiguousarray(gains[:, :1]), gains[:, 1:].astype(np.float32)]
         return pa.Table.from_batches([_blocks(words, names, [names, *stats], _of_counts(counts))])
 

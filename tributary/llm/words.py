@@ -44,6 +44,20 @@ def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(total) + np.repeat(starts - (ends - sizes), sizes)
 
 
+def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The values of every span, one span after the other.  Positions are made
+    for about a million values at a time, as they take more room than bytes."""
+    ends = np.cumsum(sizes)
+    out = np.empty(int(ends[-1]) if len(ends) else 0, values.dtype)
+    low = 0
+    while low < len(ends):
+        done = int(ends[low - 1]) if low else 0
+        high = max(low + 1, int(np.searchsorted(ends, done + (1 << 20))))
+        out[done:int(ends[high - 1])] = values[spans(starts[low:high], sizes[low:high])]
+        low = high
+    return out
+
+
 class Words(NamedTuple):
     """The words of some consecutive texts; those of text ``i`` are the
     positions ``bounds[i]`` to ``bounds[i + 1]`` of the other arrays."""
@@ -71,7 +85,7 @@ class WordReader:
     """Splits texts into hashed words, about ``chunk`` bytes at a time, so the
     memory in use follows the chunk or the longest single text."""
 
-    def __init__(self, fold_case: bool = True, chunk: int = 1 << 21):
+    def __init__(self, fold_case: bool = True, chunk: int = 1 << 20):
         self.chunk = chunk
         self.codes = mix(np.arange(1, 257, dtype=np.uint64))
         if fold_case:
@@ -124,7 +138,7 @@ class LetterReader(WordReader):
 
     POINTS = 0x20000
 
-    def __init__(self, chunk: int = 1 << 21):
+    def __init__(self, chunk: int = 1 << 20):
         super().__init__(chunk=chunk)
         self.letters = np.zeros(self.POINTS + 1, np.uint32)
         for point in range(self.POINTS):
