@@ -24,6 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SHARD_BYTES = 16 << 20
+#: Rows of one or two short columns (up to about 50 MB) that may be sent to every task.
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark short rows for a broadcast join if they are few; else Spark joins by
+    a shuffle.  This counts the rows, which should be cheap to make again."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
 def shard_bits(texts: DataFrame, column: str) -> int:

@@ -18,12 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..workspace import work_root
+from .arrays import broadcast_if_small
 
 SHINGLE = 5
 CONTAINED = 0.8
 RECALL = 0.999
-#: Shingles of short texts (about 16 bytes each) that are broadcast to all tasks; more are joined by a shuffle.
-BROADCAST_SHINGLES = 1_000_000
 
 
 def words(text: Column) -> Column:
@@ -74,9 +73,7 @@ def find_contained(documents: DataFrame, items: DataFrame, least_words: int = SH
     sought = (sought.select("item_id", F.array_distinct(cut).alias("all"))
               .select("item_id", F.size("all").alias("size"), F.explode("all").alias("shingle"))
               .withColumn("level", F.ceil(F.log2("size")).cast("int")).distinct().checkpoint())
-    levels = sought.select("shingle", "level").distinct()
-    if sought.count() <= BROADCAST_SHINGLES:
-        levels = F.broadcast(levels)
+    levels = broadcast_if_small(sought.select("shingle", "level").distinct())
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), words(F.col("text")).alias("words"))
     step = F.floor(F.col("place") / F.pow(F.lit(2), "level"))
     runs = [texts.select("doc_id", "text_hash", F.posexplode(shingles("words", w)).alias("place", "shingle")) for w in widths or [SHINGLE]]

@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
+from .arrays import broadcast_if_small
 from .containment import find_contained
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents, with all their columns, that hold no benchmark item.
     Documents with the same text share their fate; null texts stay."""
-    leaks = find_contained(documents, benchmark).select("text_hash").distinct()
-    return documents.join(leaks, F.xxhash64(documents.text) == leaks.text_hash, "left_anti")
+    leaks = find_contained(documents, benchmark).select("text_hash").distinct().checkpoint()
+    return documents.join(broadcast_if_small(leaks.toDF("leaked")), F.xxhash64(documents["text"]) == F.col("leaked"), "left_anti")
 
 
 def leaked_items(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,9 +17,9 @@ from pyspark.sql.window import Window
 from ..sources.tables import table_path
 from ..workspace import work_root
 
-ROUNDS = 5
+ROUNDS = 6
 #: How far above the even share a shard may grow between rounds.
-SLACK = 0.05
+SLACK = 0.1
 BLOCK_ROWS = 20_000
 
 
