@@ -2,6 +2,7 @@
 
 import random
 
+from tributary.operators import graph
 from tributary.operators.graph import connected_components
 
 
@@ -34,3 +35,15 @@ def test_components_match_union_find(spark):
     edge_df = spark.createDataFrame(edges, "src string, dst string")
     got = {r.node: r.component for r in connected_components(node_df, edge_df).collect()}
     assert got == want
+
+
+def test_a_path_against_its_order_takes_few_rounds(spark, monkeypatch):
+    # Labels would crawl along this path one node per round without being passed on.
+    path = [0, *range(801, 0, -1)]
+    rounds = []
+    one_round = graph._next_labels
+    monkeypatch.setattr(graph, "_next_labels", lambda *a: rounds.append(1) or one_round(*a))
+    nodes = spark.createDataFrame([(n,) for n in path], "node int")
+    edges = spark.createDataFrame(list(zip(path, path[1:])), "src int, dst int")
+    assert {r.component for r in connected_components(nodes, edges).collect()} == {0}
+    assert len(rounds) < 20
