@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 
 from ..sources.tables import table_path
 from ..workspace import work_root
+from .arrays import broadcast_if_small
 
 #: Shares of all documents between which a term's document frequency lies.  The
 #: lower bound also bounds the lexicon: a document's average number of distinct
@@ -83,8 +84,8 @@ def with_next(rows: DataFrame, key: str) -> DataFrame:
     firsts = rows.groupBy("block").agg(F.min(key).alias(key))
     order = Window.orderBy("block")  # one short row per block
     last = firsts.agg(F.max("block")).first()[0]
-    firsts = firsts.select(key, F.coalesce(F.lag("block").over(order), F.lit(last)).alias("block"))
-    borrowed = rows.drop("block", "borrowed").join(firsts, key).withColumn("borrowed", F.lit(1)).select(*rows.columns)
+    firsts = firsts.select(key, F.coalesce(F.lag("block").over(order), F.lit(last)).alias("block")).checkpoint()
+    borrowed = rows.drop("block", "borrowed").join(broadcast_if_small(firsts), key).withColumn("borrowed", F.lit(1)).select(*rows.columns)
     after = Window.partitionBy("block").orderBy("borrowed", key)
     return (rows.unionAll(borrowed)
             .withColumns({"next_text": F.lead("text").over(after), "next_id": F.lead(key).over(after)})
