@@ -10,7 +10,7 @@ from tests.conftest import data, rows_of
 from tributary.operators.messages import decode_messages, is_unreadable, unique_messages
 from tributary.plans import keyed_reports as K, producer
 from tributary.plans.inputs import decoded, topic
-from tributary.schemas import RECORD_FIELDS
+from tributary.schemas import ENVELOPE_SCHEMA, RECORD_FIELDS
 from tributary.sources.tables import read_table
 from tributary.streaming import jobs
 from tributary.workspace import new_run_dir
@@ -192,3 +192,28 @@ def test_compacted_keyed_table_reads_the_same(spark):
     assert upto >= 1
     assert rows_of(read_keyed(spark, f"{run}/keyed", with_written_at=True)) == before
     assert before == rows_of(K.store_merge(spark, ODD))
+
+
+def _topic_folder(spark, path, rows):
+    """A made-up topic: (partition, offset, minutes after midnight, payload)."""
+    start = datetime.datetime(2025, 2, 1, tzinfo=datetime.timezone.utc)
+    spark.createDataFrame([(None, v, "user_data", p, o, start + datetime.timedelta(minutes=m), 0) for p, o, m, v in rows],
+                          ENVELOPE_SCHEMA).coalesce(1).write.parquet(f"{path}/user_topic.parquet")
+    return str(path)
+
+
+def test_late_drops_counted_by_hand(spark, tmp_path):
+    rows = [(0, 0, 5, b"{}"), (0, 1, 65, b"{}"), (0, 2, 50, b"{}"), (0, 3, 75, b"{}"), (0, 4, 59, b"{}"), (0, 4, 59, b"{}"), (1, 0, 30, b"{}")]
+    found = jobs.late_drop_counts(spark, _topic_folder(spark, tmp_path, rows)).orderBy("window_start").collect()
+    assert [(r.messages, r.kept, r.dropped) for r in found] == [(4, 3, 1), (2, 2, 0)]
+
+
+def test_a_clean_topic_has_an_empty_quarantine(spark, tmp_path):
+    folder = _topic_folder(spark, tmp_path, [(0, 0, 5, b'{"email": null}')])
+    assert jobs.ingest_quarantine(spark, folder).count() == 0
+    assert jobs.stream_upsert(spark, folder).count() == 0
+
+
+def test_throttled_ingest_logs_every_batch(spark, tmp_path):
+    folder = _topic_folder(spark, tmp_path, [(0, n, n, b"{}") for n in range(1100)])
+    assert jobs.throttled_ingest(spark, folder, max_rows=10).count() == 1100

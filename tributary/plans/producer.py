@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tributary.functions.profile import parse_decimal
 from tributary.functions.timecols import seconds_between
 from tributary.operators.responses import RECORD_OUTPUT, classify_responses, gives_record, person_fields, parse_responses
-from tributary.sinks.tables import overwrite_partitions
+from tributary.sinks.tables import overwrite_partitions, read_partitions
 from tributary.sinks.topic import envelope, record_value, write_topic
 from tributary.sources.tables import read_table
 from tributary.workspace import new_run_dir
@@ -133,7 +133,7 @@ def chosen_tries(dag_runs: DataFrame) -> DataFrame:
 
 
 def load_days(spark: SparkSession, responses: DataFrame, dag_runs: DataFrame, table: str,
-              quarantine: str, days: list | None = None) -> None:
+              quarantine: str, days: list | None = None) -> DataFrame:
     """Land the chosen try's records of each run date as one partition of
     ``table`` (and its rejects under ``quarantine``).  Only the partitions
     being loaded are replaced, so dates load in any order and a rerun of a
@@ -142,24 +142,22 @@ def load_days(spark: SparkSession, responses: DataFrame, dag_runs: DataFrame, ta
     r = responses.join(tries, ["run_id", "try_number"], "left_semi")
     if days is not None:
         r = r.where(F.col("run_date").isin(list(days)))
-    # One chosen try per logical date: a small table, counted to size the write.
-    n_days = len(days) if days is not None else tries.count()
     c = classify_responses(r, keep=("request_id", "run_date")).persist(StorageLevel.DISK_ONLY)
+    records = c.where(F.col("reason").isNull()).select("run_date", "request_id", *RECORD_OUTPUT)
     try:
-        overwrite_partitions(c.where(F.col("reason").isNull()).select("run_date", "request_id", *RECORD_OUTPUT),
-                             table, "run_date", n_days, "request_id")
+        overwrite_partitions(records, table, "run_date")
         overwrite_partitions(c.where(F.col("reason").isNotNull()).select("run_date", "request_id", "reason"),
-                             quarantine, "run_date", n_days, "request_id")
+                             quarantine, "run_date")
     finally:
         c.unpersist()
+    return read_partitions(records, table)
 
 
 def daily_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load every run date's records as one partition each and return the table."""
     run = new_run_dir(spark, "daily_load")
-    load_days(spark, _responses(spark, folder), read_table(spark, folder, "dag_runs"),
-              f"{run}/profiles", f"{run}/quarantine")
-    return spark.read.parquet(f"{run}/profiles").select("run_date", "request_id", *RECORD_OUTPUT)
+    return load_days(spark, _responses(spark, folder), read_table(spark, folder, "dag_runs"),
+                     f"{run}/profiles", f"{run}/quarantine").select("run_date", "request_id", *RECORD_OUTPUT)
 
 
 def missed_run_dates(spark: SparkSession, folder: str) -> DataFrame:

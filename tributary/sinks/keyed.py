@@ -9,13 +9,23 @@ A base snapshot (an existing store) is one more part whose rows rank below
 every topic write.
 """
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tributary.operators.keyed import last_write
-from tributary.schemas import VALUE_FIELDS
+from tributary.schemas import RECORD_SCHEMA, VALUE_FIELDS
 
 ORDER = ("_rank", "timestamp", "partition", "offset")
 PART = "_batch"
+# Columns of a landed part, so that a table without rows can be read too.
+PART_SCHEMA = T.StructType([
+    *RECORD_SCHEMA.fields,
+    T.StructField("written_at", T.TimestampType()),
+    T.StructField("_rank", T.IntegerType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField(PART, T.LongType()),
+])
 
 
 def _write_part(df: DataFrame, table: str, part_id: int) -> None:
@@ -53,7 +63,7 @@ def _latest_snapshot(spark: SparkSession, table: str):
 def _current_rows(spark: SparkSession, table: str) -> DataFrame:
     """Rows to merge: the newest snapshot plus the parts landed after it
     (found by partition pruning on the batch id), or all parts."""
-    parts = spark.read.parquet(table)
+    parts = spark.read.schema(PART_SCHEMA).parquet(table)
     upto = _latest_snapshot(spark, table)
     if upto is None:
         return parts.drop(PART)
@@ -73,7 +83,7 @@ def compact_keyed(spark: SparkSession, table: str) -> int:
     newer parts.  Parts are never deleted, and a snapshot that did not
     finish has no ``_SUCCESS`` and is ignored.  Returns the last batch id
     the snapshot covers."""
-    parts = spark.read.parquet(table)
+    parts = spark.read.schema(PART_SCHEMA).parquet(table)
     upto = parts.agg(F.max(PART)).first()[0]
     rows = last_write(_current_rows(spark, table), "email", order=ORDER,
                       values=(*VALUE_FIELDS, "written_at"), keep_order=True)

@@ -41,22 +41,16 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(f"{table_dir}/v={versions[-1]}")
 
 
-def overwrite_partitions(df: DataFrame, path: str, column: str, partitions_loaded: int | None = None,
-                         spread_on: str | None = None) -> None:
+def overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
     """Replace only the ``column`` partitions present in ``df``; all others
     stay as they are.  Loading a partition twice gives the same table.
 
-    Rows are clustered by ``column`` first so each task writes few files.
-    When few partitions are loaded at once (a daily run loads one), each is
-    also split over ``slots / partitions_loaded`` tasks by a hash of
-    ``spread_on``, so one day is never written by a single task."""
-    if partitions_loaded:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        salt = max(1, slots // max(1, partitions_loaded))
-        keys = [F.col(column)]
-        if salt > 1 and spread_on:
-            keys.append(F.pmod(F.xxhash64(spread_on), F.lit(salt)))
-        df = df.repartition(*keys)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    Rows are clustered by ``column`` so each task writes few files, and Spark
+    splits large partitions and joins small ones by their measured size."""
+    (df.hint("rebalance", F.col(column)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(path))
 
+
+def read_partitions(df: DataFrame, path: str) -> DataFrame:
+    """What was landed from ``df``, with its schema; empty if no row was."""
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -56,7 +56,7 @@ def _fetch_one(get: Client, request: dict, retries: int, backoff: float) -> dict
             status, body, error = None, None, f"{type(exc).__name__}: {exc}"
         if attempt < retries:
             time.sleep(backoff * (2 ** attempt))
-    fetched = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+    fetched = datetime.datetime.now(datetime.timezone.utc)
     return {"request_id": request["request_id"], "status": status, "body": body,
             "fetched_at": fetched, "error": error}
 

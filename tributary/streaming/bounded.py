@@ -38,11 +38,6 @@ def run_available_now(writer: DataStreamWriter) -> StreamingQuery:
     return query
 
 
-def input_rows(query: StreamingQuery) -> list[int]:
-    """Rows read by each micro-batch of the query's last run."""
-    return [int(p["numInputRows"]) for p in query.recentProgress]
-
-
 class EndOfInput:
     """Control folder carrying the end-of-input marker of a bounded run."""
 

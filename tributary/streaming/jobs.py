@@ -7,19 +7,20 @@ broker, ``sources.topic.stream_from_kafka`` gives the same stream.
 
 import contextlib
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tributary.functions.codec import encode_record, is_json_object, message_text
 from tributary.functions.profile import strip_space
 from tributary.functions.text import normalize_email
 from tributary.functions.timecols import utc_day
 from tributary.operators.messages import MESSAGE_ID, decode_messages, is_unreadable
-from tributary.schemas import COMMIT_SCHEMA, RECORD_FIELDS, VALUE_FIELDS
+from tributary.operators.ordered import offset_block, previous_high_water
+from tributary.schemas import COMMIT_SCHEMA, RECORD_FIELDS, RECORD_SCHEMA, VALUE_FIELDS
 from tributary.sinks.keyed import load_base, read_keyed, upsert_batch
 from tributary.sinks.topic import TOPIC, key_partition
 from tributary.sources.tables import read_table, table_path
 from tributary.sources.topic import stream_topic
-from tributary.streaming.bounded import EndOfInput, before_end, input_rows, run_available_now, run_to_completion
+from tributary.streaming.bounded import EndOfInput, before_end, run_available_now, run_to_completion
 from tributary.workspace import new_run_dir
 
 # Event-time slack of the windowed jobs: the topic holds rows up to 72 hours
@@ -43,6 +44,12 @@ def _write_batch_part(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(path))
 
 
+def _read_parts(rows: DataFrame, path: str) -> DataFrame:
+    """The landed micro-batches of ``rows``; empty if none had a row."""
+    spark = rows.sparkSession
+    return spark.read.schema(T.StructType([*rows.schema.fields, T.StructField("_batch", T.LongType())])).parquet(path)
+
+
 def ingest_topic(spark: SparkSession, topic_path: str, run: str, max_files_per_trigger: int | None = None,
                  keep=()):
     """Decode the topic stream into an append-only table ``<run>/table``
@@ -69,36 +76,39 @@ def throttled_ingest(spark: SparkSession, folder: str, max_rows: int = 10_000) -
     staged = f"{run}/backlog"
     (read_table(spark, folder, "user_topic").write
      .option("maxRecordsPerFile", str(max_rows)).parquet(staged))
-    query = ingest_topic(spark, staged, run, max_files_per_trigger=1)
-    sizes = input_rows(query)
-    spark.createDataFrame([(i, n) for i, n in enumerate(sizes)], "batch long, input_rows long") \
-        .write.parquet(f"{run}/batch_sizes")
-    if sizes and max(sizes) > max_rows:
-        raise RuntimeError(f"a micro-batch read {max(sizes)} rows, more than {max_rows}")
-    return spark.read.parquet(f"{run}/table").select(*RECORD_FIELDS)
+    rows = decode_messages(stream_topic(spark, staged, max_files_per_trigger=1))
+    run_available_now(rows.writeStream.foreachBatch(lambda batch, n: _write_batch_part(batch, f"{run}/table", n))
+                      .option("checkpointLocation", f"{run}/_checkpoints/table"))
+    table = _read_parts(rows, f"{run}/table")
+    sizes = table.groupBy(F.col("_batch").alias("batch")).agg(F.count(F.lit(1)).alias("input_rows"))
+    sizes.write.parquet(f"{run}/batch_sizes")
+    most = spark.read.schema(sizes.schema).parquet(f"{run}/batch_sizes").agg(F.max("input_rows")).first()[0]
+    if (most or 0) > max_rows:
+        raise RuntimeError(f"a micro-batch read {most} rows, more than {max_rows}")
+    return table.select(*RECORD_FIELDS)
 
 
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+_LOCAL_SESSIONS_CONF = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 
 @contextlib.contextmanager
-def _state_store(spark: SparkSession, provider: str | None):
-    """Start queries inside the block on ``provider``.  The provider is read
-    when a query first starts and kept in its checkpoint, so the session's
-    own setting is restored right after."""
-    if provider is None:
+def _started_with(spark: SparkSession, name: str, value: str | None):
+    """Start queries inside the block with a setting.  A query reads it when it
+    starts, so the session's own setting is restored right after."""
+    if value is None:
         yield
         return
-    previous = spark.conf.get(_STATE_STORE_CONF, None)
-    spark.conf.set(_STATE_STORE_CONF, provider)
+    previous = spark.conf.get(name, None)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
         if previous is None:
-            spark.conf.unset(_STATE_STORE_CONF)
+            spark.conf.unset(name)
         else:
-            spark.conf.set(_STATE_STORE_CONF, previous)
+            spark.conf.set(name, previous)
 
 
 def stream_dedup(spark: SparkSession, folder: str, state_store: str | None = ROCKSDB_STATE_STORE) -> DataFrame:
@@ -109,7 +119,7 @@ def stream_dedup(spark: SparkSession, folder: str, state_store: str | None = ROC
     run = new_run_dir(spark, "stream_dedup")
     stream = stream_topic(spark, _topic_path(folder)).dropDuplicates(list(MESSAGE_ID))
     rows = decode_messages(stream, keep=("partition", "offset", "timestamp"))
-    with _state_store(spark, state_store):
+    with _started_with(spark, _STATE_STORE_CONF, state_store):
         run_available_now(_append(rows, run))
     return spark.read.parquet(f"{run}/table")
 
@@ -150,7 +160,8 @@ def checkpoint_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Restart the stopped ingest from its saved progress."""
     run = new_run_dir(spark, "checkpoint_resume")
     resume_ingest(spark, _topic_path(folder), read_table(spark, folder, "ingest_commits"), run)
-    return spark.read.parquet(f"{run}/table").select("partition", "offset", *RECORD_FIELDS)
+    landed = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()), *RECORD_SCHEMA.fields])
+    return spark.read.schema(landed).parquet(f"{run}/table").select("partition", "offset", *RECORD_FIELDS)
 
 
 def _keyed_stream(spark: SparkSession, topic_path: str, run: str, base: DataFrame | None = None,
@@ -229,7 +240,9 @@ def session_activity(spark: SparkSession, folder: str, gap: str = "30 minutes")
         return (rows.where(F.col("email").isNotNull())
                 .groupBy("email", F.session_window("timestamp", gap).alias("s"))
                 .agg(F.count(F.lit(1)).alias("messages")))
-    out = _event_time_job(spark, folder, "session_activity", build)
+    # Sessions are merged before the shuffle, so a very active e-mail sends few rows to its task.
+    with _started_with(spark, _LOCAL_SESSIONS_CONF, "true"):
+        out = _event_time_job(spark, folder, "session_activity", build)
     return out.select("email", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
                       "messages")
 
@@ -299,7 +312,8 @@ def ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
             batch.unpersist()
 
     run_available_now(rows.writeStream.foreachBatch(land).option("checkpointLocation", f"{run}/_checkpoints/q"))
-    return spark.read.parquet(f"{run}/quarantine").drop("_batch")
+    return _read_parts(rows.select("partition", "offset", "timestamp", "reason", F.col("_text").alias("raw_text")),
+                       f"{run}/quarantine").drop("_batch")
 
 
 def end_to_end_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -313,59 +327,20 @@ def end_to_end_load(spark: SparkSession, folder: str) -> DataFrame:
     return read_keyed(spark, f"{run}/keyed").select("email", *VALUE_FIELDS)
 
 
-def _move_files(spark: SparkSession, src_dir: str, dst_dir: str, prefix: str) -> None:
-    """Move the data files of ``src_dir`` (written by this run) into
-    ``dst_dir``; a rename, so no data is copied."""
-    jvm = spark.sparkContext._jvm
-    src = jvm.org.apache.hadoop.fs.Path(src_dir)
-    fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    for status in fs.listStatus(src):
-        name = status.getPath().getName()
-        if name.endswith(".parquet"):
-            fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(f"{dst_dir}/{prefix}-{name}"))
-
-
-def late_drop_counts(spark: SparkSession, folder: str, delay: str = "10 minutes", batches: int = 12) -> DataFrame:
-    """Rows an hourly event-time count with a short watermark drops as too
-    late, per window.
-
-    The topic is replayed in arrival order (each partition by offset, the
-    partitions side by side) as ``batches`` micro-batches of a real
-    streaming query: the staged backlog is cut into arrival blocks, and each
-    block is moved into the source folder before one bounded run on the same
-    checkpoint.  The windows the stream kept are compared with exact batch
-    counts; the difference is what the watermark dropped."""
-    run = new_run_dir(spark, "late_drop_counts")
-    t = read_table(spark, folder, "user_topic")
-    span = t.groupBy("topic", "partition").agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
-    # One row per topic partition: small by construction.
-    staged = t.join(F.broadcast(span), ["topic", "partition"]).withColumn(
-        "_arrival", F.floor((F.col("offset") - F.col("_lo")) * batches / (F.col("_hi") - F.col("_lo") + 1)))
-    staged.drop("_lo", "_hi").write.partitionBy("_arrival").parquet(f"{run}/_staged")
-    source = f"{run}/_arrivals"
-    spark.createDataFrame([], t.schema).write.parquet(source)
-    end = EndOfInput(spark, f"{run}/_control")
-    dropped = []
-
-    def start():
-        stream = end.attach(stream_topic(spark, source))
-        stream = stream.withWatermark("timestamp", delay).where(before_end(F.col("timestamp")))
-        counts = stream.groupBy(F.window("timestamp", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("kept"))
-        return _append(counts, run)
-
-    for block in range(batches):
-        _move_files(spark, f"{run}/_staged/_arrival={block}", source, f"b{block:05d}")
-        query = run_available_now(start())
-        dropped += [op.get("numRowsDroppedByWatermark", 0)
-                    for p in query.recentProgress for op in p.get("stateOperators", [])]
-    end.close()
-    run_available_now(start())
-    kept = spark.read.parquet(f"{run}/table").select(F.col("w.start").alias("window_start"), "kept")
-    exact = (t.groupBy(F.window("timestamp", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("messages"))
-             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "messages"))
-    out = exact.join(kept, "window_start", "left").withColumn("kept", F.coalesce(F.col("kept"), F.lit(0)))
-    out = out.withColumn("dropped", F.col("messages") - F.col("kept"))
-    # Spark's own counter counts partially aggregated rows (one per window and
-    # task), not messages; it is kept beside the result for comparison.
-    spark.createDataFrame([(int(sum(dropped)),)], "partial_rows_dropped long").write.parquet(f"{run}/stream_metrics")
-    return out.select("window_start", "window_end", "messages", "kept", "dropped")
+def late_drop_counts(spark: SparkSession, folder: str, delay: str = "10 minutes") -> DataFrame:
+    """Messages that an hourly event-time count with a short watermark would
+    drop as too late, per window.
+
+    A partition's watermark trails the latest timestamp before a message by
+    ``delay``; the message is dropped when its window had ended by then.  Rows
+    landed twice count once, and messages without a timestamp are left out."""
+    rows = (read_table(spark, folder, "user_topic").select("topic", "partition", "offset", "timestamp")
+            .where(F.col("timestamp").isNotNull()))
+    rows = previous_high_water(rows, ["topic", "partition"], "offset", offset_block(F.col("offset"), 65_536),
+                               "timestamp", unique_on=["offset"])
+    window = F.window("timestamp", "1 hour")
+    late = F.coalesce(window["end"] <= F.col("high_water") - F.expr(f"INTERVAL {delay}"), F.lit(False))
+    counts = rows.select(window.alias("w"), late.alias("late")).groupBy("w").agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if("late").alias("dropped"))
+    return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "messages",
+                         (F.col("messages") - F.col("dropped")).alias("kept"), "dropped")
