@@ -290,7 +290,8 @@ def search(queries: list[np.ndarray], sets: list[np.ndarray], percent: int) -> I
         if len(some) < need:
             continue
         by_length = some[np.argsort(lists[some], kind="stable")]
-        aside = min(need - 1, int(need / (1 + 0.1 * np.log2(1 + lists.max()))))
+        # Merging costs a list's length and probing a search per candidate, so only lists far above the usual are worth it.
+        aside = min(need - 1, int(np.count_nonzero(lists[some] > 8 * lists[some].mean())))
         short, long = by_length[:len(by_length) - aside], by_length[len(by_length) - aside:]
         counts = np.bincount(owners[spans(low[short], lists[short])], minlength=len(sets))
         near = np.flatnonzero((counts >= need - aside) & (100 * np.minimum(sizes, len(query)) >= percent * np.maximum(sizes, len(query))))
@@ -355,7 +356,7 @@ def _other_links(compared: DataFrame, store: SetStore, percent: int) -> DataFram
     asked = rows.filter(loose).select("hub", "member", F.lit(True).alias("asks"), side("loose", 1).alias("left"), every("members").alias("right"))
     held = held.select("hub", "member", F.lit(False).alias("asks"), every("loose").alias("left"), side("members", 2).alias("right"))
     cells = asked.unionAll(held)
-    tasks = max(1, cells.count() // 20_000)
+    tasks = cells.count() // CELL_MEMBERS + 1
     return (cells.withColumn("task", F.pmod(F.xxhash64("hub", "left", "right"), F.lit(tasks)))
             .groupBy("task").applyInArrow(_search_cells(store, percent), "src long, dst long"))
 
@@ -379,7 +380,11 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         near = _with_hubs(near, _shared_shingles(near, f"{root}/{step}", bits), percent)
     near = near.select("text_hash", "member", "hubs").checkpoint()
     pairs = near.select(F.explode("hubs").alias("hub"), "member").distinct().filter("hub != member")
-    store = _store_sets(docs, near.groupBy("member").agg(F.min("text_hash").alias("text_hash")).select("text_hash"), width, f"{root}/sets", bits)
+    # A hub may have dropped out itself; its set is still what the others are measured from.
+    members = near.select("member").union(pairs.select("hub")).distinct().checkpoint()
+    texts = (prints.join(broadcast_if_small(members), "member", "left_semi")
+             .groupBy("member").agg(F.min("text_hash").alias("text_hash")).select("text_hash").checkpoint())
+    store = _store_sets(docs, texts, width, f"{root}/sets", bits)
     compared = _compare_with_hubs(pairs, store, percent).checkpoint()
     links = (compared.filter("linked").select(F.col("hub").alias("src"), F.col("member").alias("dst"))
              .unionAll(_other_links(compared, store, percent)).distinct().checkpoint())
