@@ -76,17 +76,21 @@ def _distinct_words(table: SortedTable) -> Callable[[Iterator[pa.RecordBatch]],
 
 
 def _encoder(table: SortedTable, tokenizer: str) -> Callable[[pa.Table], pa.Table]:
+    made: list[Tokenizer] = []  # once per task, not per shard
+
     def encode(block: pa.Table) -> pa.Table:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
-        model = _plain(Tokenizer.from_str(tokenizer))
+        if not made:
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
+            made.append(_plain(Tokenizer.from_str(tokenizer)))
+        model = made[0]
         keys, sizes, letters = (np.concatenate([np.frombuffer(v.as_buffer(), kind) for v in block.column(name)])
                                 for name, kind in (("keys", "u8"), ("sizes", "u4"), ("letters", "u1")))
         starts = np.cumsum(sizes, dtype=np.int64) - sizes
         order = np.argsort(keys)
         order = order[runs(keys[order])]
         text, counts, ids = letters.tobytes(), [], []
-        for part in range(0, len(order), 5_000):
-            words = [text[starts[i]:starts[i] + sizes[i]].decode("utf-8", "replace") for i in order[part:part + 5_000]]
+        for part in range(0, len(order), 1_000):
+            words = [text[starts[i]:starts[i] + sizes[i]].decode("utf-8", "replace") for i in order[part:part + 1_000]]
             found = [e.ids for e in model.encode_batch_fast(words, add_special_tokens=False)]
             counts.append(np.fromiter(map(len, found), np.int64, len(found)))
             ids.append(np.fromiter((i for f in found for i in f), np.uint32))
