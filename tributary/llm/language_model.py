@@ -69,10 +69,12 @@ def _pair_counter(pairs: SortedTable) -> Callable[[Iterator[pa.RecordBatch]], It
         reader = WordReader()
         held: list[tuple[np.ndarray, ...]] = []
 
-        def flush() -> pa.RecordBatch:
+        def merged() -> tuple[np.ndarray, ...]:
             columns = [np.concatenate([h[k] for h in held]) for k in range(3)]
             held.clear()
-            keys, before, tokens, counts = _merged(*columns)
+            return _merged(*columns)
+
+        def packed(keys: np.ndarray, before: np.ndarray, tokens: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
             # Equal first words side by side shrink well when the shuffle compresses them.
             order = np.lexsort((before, pairs.shard(keys)))
             return _blocks(pairs, keys, [before[order], tokens[order], counts[order]])
@@ -82,9 +84,14 @@ def _pair_counter(pairs: SortedTable) -> Callable[[Iterator[pa.RecordBatch]], It
                 before, tokens, _ = sentences(words)
                 held.append(_merged(before, tokens, np.ones(len(tokens), np.float32))[1:])
                 if sum(len(h[0]) for h in held) >= HELD_PAIRS:
-                    yield flush()
+                    found = merged()
+                    if len(found[0]) > 0.9 * HELD_PAIRS:  # few repeat, so nothing is gained by holding them
+                        yield packed(*found)
+                    else:
+                        held.append(found[1:])
+                    del found
         if held:
-            yield flush()
+            yield packed(*merged())
 
     return count
 
