@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
 from ..workspace import work_root
+from .arrays import broadcast_if_small
 
 #: Verdict, and the host and path prefix it holds for; the longest that fits decides.
 RULES = [
@@ -53,20 +54,25 @@ def fitting_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> Co
 
 
 def with_templates(urls: DataFrame) -> DataFrame:
-    """Add ``template``, the place of each URL's path in its host's tree."""
+    """Add ``template``, the place of each URL's path in its host's tree.
+
+    The tree grows by one level at a time.  Only the segments that stay as they
+    are get stored, so the plan has one join per level."""
     parts = F.filter(F.split("path", "/"), lambda s: s != "")
     urls = urls.withColumn("parts", parts).withColumn("template", F.lit(""))
     for level in range(DEPTH):
-        urls = urls.withColumn("part", F.get("parts", F.lit(level)))
-        counts = urls.dropna(subset=["part"]).groupBy("host", "template", "part").count()
-        branches = counts.groupBy("host", "template").agg(F.sum("count").alias("pages"))
-        common = (counts.join(branches, ["host", "template"])
-                  .filter((F.col("count") >= COMMON * F.col("pages")) & (F.col("count") >= LEAST_PAGES))
-                  .select("host", "template", "part", F.lit(True).alias("common")))
-        named = F.when(F.col("common"), F.col("part")).otherwise(F.lit("*"))
-        urls = (urls.join(common, ["host", "template", "part"], "left")
+        part = F.get("parts", F.lit(level))
+        urls = urls.withColumn("part", part).withColumn("node", F.xxhash64("host", "template", "part"))
+        counts = (urls.filter(F.col("part").isNotNull())
+                  .groupBy(F.xxhash64("host", "template").alias("branch"), "node").count())
+        branches = counts.groupBy("branch").agg(F.sum("count").alias("pages"))
+        common = (counts.filter(F.col("count") >= LEAST_PAGES).join(branches, "branch")
+                  .filter(F.col("count") >= COMMON * F.col("pages"))
+                  .select(F.col("node").alias("common")).distinct().checkpoint())
+        named = F.when(F.col("common").isNotNull(), F.col("part")).otherwise(F.lit("*"))
+        urls = (urls.join(broadcast_if_small(common), F.col("node") == F.col("common"), "left")
                 .withColumn("template", F.when(F.col("part").isNull(), F.col("template")).otherwise(F.concat_ws("/", "template", named)))
-                .drop("part", "common"))
+                .drop("part", "node", "common"))
     deeper = F.size("parts") > DEPTH
     return urls.withColumn("template", F.when(deeper, F.concat("template", F.lit("/*"))).otherwise(F.col("template"))).drop("parts")
 
@@ -75,7 +81,7 @@ def template_purity(urls: DataFrame) -> DataFrame:
     """``host``, ``template`` and ``purity``, the smoothed share of blocked
     URLs among the labelled ones of the template's merged branch.  ``urls`` has
     ``blocked``: 1, 0, or null where a URL has no label."""
-    nodes = urls.groupBy("host", "template").agg(F.count("blocked").alias("labels"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("blocked"))
+    nodes = urls.groupBy("host", "template").agg(F.count("blocked").alias("labels"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("blocked")).checkpoint()
     overall = nodes.agg(F.sum("blocked") / F.greatest(F.sum("labels"), F.lit(1))).first()[0] or 0.0
     # Siblings: equal but for the first segment.
     nodes = nodes.withColumn("family", F.regexp_replace("template", r"^/[^/]*", "/*"))
