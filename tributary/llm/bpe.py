@@ -25,6 +25,7 @@ from .arrays import SortedTable, shard_bits
 from .words import WordReader, gather, runs
 
 HELD_BYTES = 16 << 20
+DECODED_IDS = 250_000
 _WORDS = "shard int, keys binary, sizes binary, letters binary"
 
 
@@ -138,7 +139,6 @@ class WordTokenizer:
         def encoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             reader = WordReader(fold_case=False)
             for column in columns:
-                counts, packed = [pa.array([], pa.int64())], [pa.array([], pa.binary())]
                 for _, _, words in reader.read(column):
                     keys, where = np.unique(words.hashes, return_inverse=True)
                     starts, sizes = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
@@ -153,9 +153,8 @@ class WordTokenizer:
                     sizes = sizes[where]
                     ids = gather(np.concatenate(parts), starts[where], sizes)
                     bounds = np.append(0, np.cumsum(sizes))[words.bounds]
-                    counts.append(pa.array(np.diff(bounds)))
-                    packed.append(_binary(ids, 4 * bounds, pa.binary()))
-                yield pa.StructArray.from_arrays([pa.concat_arrays(counts), pa.concat_arrays(packed)], names=["n_tokens", "ids"])
+                    yield pa.StructArray.from_arrays(
+                        [pa.array(np.diff(bounds)), _binary(ids, 4 * bounds, pa.binary())], names=["n_tokens", "ids"])
 
         return encoded(text)
 
@@ -172,16 +171,15 @@ class WordTokenizer:
                 column = column.cast(pa.large_binary()).fill_null(b"")
                 bounds = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1] // 4
                 every = np.frombuffer(column.buffers()[2] or b"", np.uint32)
-                texts, row = [pa.array([], pa.string())], 0
+                row = 0
                 while row < len(column):
-                    stop = max(row + 1, int(np.searchsorted(bounds, bounds[row] + 1_000_000, side="right")) - 1)
+                    stop = max(row + 1, int(np.searchsorted(bounds, bounds[row] + DECODED_IDS, side="right")) - 1)
                     own = every[bounds[row]:bounds[stop]]
                     ends = bounds[row:stop + 1] - bounds[row]
                     size = sizes[own]
                     size[ends[1:][np.diff(ends) > 0] - 1] -= 1  # no space after the last piece
-                    texts.append(_binary(gather(letters, starts[own], size), np.append(0, np.cumsum(size))[ends], pa.string()))
+                    yield _binary(gather(letters, starts[own], size), np.append(0, np.cumsum(size))[ends], pa.string())
                     row = stop
-                yield pa.concat_arrays(texts)
 
         return decoded(ids)
 
