@@ -20,12 +20,13 @@ def test_same_ids_and_text_as_the_library(spark):
     own.no_truncation()
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "id int, text string").repartition(3)
     tokenizer = bpe.WordTokenizer(os.path.join(FOLDER, "word_bpe_49k.json")).learn(docs)
-    rows = docs.select("id", tokenizer.encode("text").alias("e")).select("id", "e.*", tokenizer.decode("e.ids").alias("decoded")).collect()
+    rows = (docs.select("id", tokenizer.encode("text", decoded=True).alias("e"))
+            .select("id", "e.*", tokenizer.decode("e.ids").alias("decoded_later")).collect())
     assert len(rows) == len(TEXTS)
     for row in rows:
         ids = own.encode(TEXTS[row.id] or "", add_special_tokens=False).ids
         assert (row.n_tokens, bytes(row.ids)) == (len(ids), struct.pack(f"<{len(ids)}I", *ids))
-        assert row.decoded == own.decode(ids, skip_special_tokens=False)
+        assert row.decoded == row.decoded_later == own.decode(ids, skip_special_tokens=False)
 
 
 def test_documents_keep_every_row(spark):

@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from ..sources.tables import table_path
 from ..workspace import new_run_dir
 from .arrays import SortedTable, shard_bits
-from .words import WordReader, gather, runs
+from .words import WordReader, Words, gather, runs
 
 HELD_BYTES = 16 << 20
 DECODED_IDS = 250_000
@@ -129,41 +129,29 @@ class WordTokenizer:
          .agg(F.sum("words")).first())
         return self
 
-    def encode(self, text: Column | str) -> Column:
+    def encode(self, text: Column | str, decoded: bool = False) -> Column:
         """A struct for each text: ``n_tokens``, and ``ids`` as packed
         little-endian unsigned 32-bit integers.  A null text is encoded as an
-        empty one, which has no ids."""
-        table = self.table
+        empty one, which has no ids.  With ``decoded`` the struct also has what
+        ``decode`` makes of the ids, in the same pass over the texts."""
+        table, pieces = self.table, self._pieces() if decoded else None
 
-        @F.arrow_udf("n_tokens long, ids binary")
+        @F.arrow_udf("n_tokens long, ids binary" + ", decoded string" * decoded)
         def encoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             reader = WordReader(fold_case=False)
             for column in columns:
                 for _, _, words in reader.read(column):
-                    keys, where = np.unique(words.hashes, return_inverse=True)
-                    starts, sizes = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
-                    parts, held, known = [np.zeros(0, np.uint32)], 0, 0
-                    for shard, here, there in table.find(keys):
-                        size = table.column(shard, "size")[there].astype(np.int64)
-                        parts.append(gather(table.column(shard, "ids"), table.column(shard, "start")[there].astype(np.int64), size))
-                        starts[here], sizes[here] = held + np.cumsum(size) - size, size
-                        held, known = held + len(parts[-1]), known + len(here)
-                    if known < len(keys):
-                        raise ValueError("these texts have words that learn() was not given")
-                    sizes = sizes[where]
-                    ids = gather(np.concatenate(parts), starts[where], sizes)
-                    bounds = np.append(0, np.cumsum(sizes))[words.bounds]
-                    yield pa.StructArray.from_arrays(
-                        [pa.array(np.diff(bounds)), _binary(ids, 4 * bounds, pa.binary())], names=["n_tokens", "ids"])
+                    ids, bounds = _ids_of(words, table)
+                    found = {"n_tokens": pa.array(np.diff(bounds)), "ids": _binary(ids, 4 * bounds, pa.binary())}
+                    if pieces:
+                        found["decoded"] = pieces.join(ids, bounds)
+                    yield pa.StructArray.from_arrays([*found.values()], names=[*found])
 
         return encoded(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of packed ids: their pieces with a space between any two."""
-        pieces = [(self.model.id_to_token(i) or "").encode() + b" " for i in range(self.model.get_vocab_size())]
-        letters = np.frombuffer(b"".join(pieces), np.uint8)
-        sizes = np.array([len(p) for p in pieces])
-        starts = np.cumsum(sizes) - sizes
+        pieces = self._pieces()
 
         @F.arrow_udf("string")
         def decoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -174,20 +162,49 @@ class WordTokenizer:
                 row = 0
                 while row < len(column):
                     stop = max(row + 1, int(np.searchsorted(bounds, bounds[row] + DECODED_IDS, side="right")) - 1)
-                    own = every[bounds[row]:bounds[stop]]
-                    ends = bounds[row:stop + 1] - bounds[row]
-                    size = sizes[own]
-                    size[ends[1:][np.diff(ends) > 0] - 1] -= 1  # no space after the last piece
-                    yield _binary(gather(letters, starts[own], size), np.append(0, np.cumsum(size))[ends], pa.string())
+                    yield pieces.join(every[bounds[row]:bounds[stop]], bounds[row:stop + 1] - bounds[row])
                     row = stop
 
         return decoded(ids)
 
+    def _pieces(self) -> "_Pieces":
+        return _Pieces([(self.model.id_to_token(i) or "").encode() for i in range(self.model.get_vocab_size())])
+
+
+class _Pieces:
+    """The piece of each id, for joining ids back into text."""
+
+    def __init__(self, pieces: list[bytes]):
+        self.letters = np.frombuffer(b"".join(p + b" " for p in pieces), np.uint8)
+        self.sizes = np.array([len(p) + 1 for p in pieces])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def join(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        size = self.sizes[ids]
+        size[bounds[1:][np.diff(bounds) > 0] - 1] -= 1  # no space after the last piece
+        return _binary(gather(self.letters, self.starts[ids], size), np.append(0, np.cumsum(size))[bounds], pa.string())
+
+
+def _ids_of(words: Words, table: SortedTable) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of some texts, one text after the other, and the bounds of each."""
+    keys, where = np.unique(words.hashes, return_inverse=True)
+    starts, sizes = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
+    parts, held, known = [np.zeros(0, np.uint32)], 0, 0
+    for shard, here, there in table.find(keys):
+        size = table.column(shard, "size")[there].astype(np.int64)
+        parts.append(gather(table.column(shard, "ids"), table.column(shard, "start")[there].astype(np.int64), size))
+        starts[here], sizes[here] = held + np.cumsum(size) - size, size
+        held, known = held + len(parts[-1]), known + len(here)
+    if known < len(keys):
+        raise ValueError("these texts have words that learn() was not given")
+    sizes = sizes[where]
+    return gather(np.concatenate(parts), starts[where], sizes), np.append(0, np.cumsum(sizes))[words.bounds]
+
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document; digests show that both are exact."""
     docs = spark.read.parquet(table_path(folder, "documents")).select("doc_id", "text")
     tokenizer = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).learn(docs)
-    return (docs.select("doc_id", tokenizer.encode("text").alias("found"))
+    return (docs.select("doc_id", tokenizer.encode("text", decoded=True).alias("found"))
             .select("doc_id", "found.n_tokens", F.sha2("found.ids", 256).alias("ids_sha256"),
-                    F.sha2(tokenizer.decode("found.ids").cast("binary"), 256).alias("decoded_sha256")))
+                    F.sha2(F.col("found.decoded").cast("binary"), 256).alias("decoded_sha256")))
