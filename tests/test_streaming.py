@@ -49,7 +49,7 @@ def _rows_in(spark, path):
     import os
 
     local = path.replace("file:", "")
-    if not os.path.isdir(local) or not [f for f in os.listdir(local) if not f.startswith(("_", "."))]:
+    if not os.path.isdir(local) or not [f for f in os.listdir(local) if "=" in f or not f.startswith(("_", "."))]:
         return 0
     return spark.read.parquet(path).count()
 
@@ -71,6 +71,38 @@ def test_checkpoint_resume_reads_from_committed_offsets(spark):
     assert _rows_in(spark, f"{again}/table") == 0
 
 
+def test_resume_appends_to_the_table_and_filters_in_the_scan(spark):
+    run, later = new_run_dir(spark, "test_append"), new_run_dir(spark, "test_append_later")
+    commits = read_table(spark, ODD, "ingest_commits")
+    jobs.resume_ingest(spark, TOPIC, commits.limit(0), run)
+    before = _rows_in(spark, f"{run}/table")
+    query = jobs.resume_ingest(spark, TOPIC, commits, later, table=f"{run}/table")
+    assert _rows_in(spark, f"{run}/table") == before + jobs.checkpoint_resume(spark, ODD).count() > before
+    plan = query._jsq.explainInternal(False)
+    pushed = plan[plan.index("PushedFilters"):]
+    assert "GreaterThanOrEqual(offset," in pushed
+
+
+def test_rerun_without_records_leaves_no_old_rows(spark):
+    day = datetime.date(2025, 3, 1)
+    person = ('{"results": [{"name": {"title": "Ms", "first": "A", "last": "B"}, "location": {"street": {"number": 1, "name": "C"},'
+              ' "coordinates": {"latitude": "1.5", "longitude": "2.5"}}, "email": "a@example.com"}]}')  # made up for the test
+    at = lambda hour: datetime.datetime(2025, 3, 1, hour)
+    responses = spark.createDataFrame(
+        [(1, "r", 1, day, at(1), 200, person), (2, "r", 1, day, at(1), 200, "no json"), (3, "r", 2, day, at(2), 200, "no json"),
+         (4, "r", 3, day, at(3), 200, person)],
+        "request_id long, run_id string, try_number int, run_date date, fetched_at timestamp, status int, body string")
+    runs = spark.createDataFrame([("r", day, n, "success", at(n)) for n in (1, 2, 3)],
+                                 "run_id string, logical_date date, try_number int, state string, started_at timestamp")
+    run = new_run_dir(spark, "test_rerun")
+    landed = []
+    for tries in (1, 2, 3):
+        table = producer.load_days(spark, responses, runs.where(F.col("try_number") <= tries), f"{run}/table", f"{run}/rejects")
+        rejects = spark.read.parquet(f"{run}/rejects").where("request_id is not null")
+        landed.append(([r.request_id for r in table.collect()], sorted(r.request_id for r in rejects.collect())))
+    assert landed == [([1], [2]), ([], [3]), ([4], [])]
+
+
 def test_windowed_counts_equal_batch_counts(spark):
     rows = decoded(spark, ODD, keep=("timestamp",))
     hour = F.date_trunc("hour", "timestamp")

@@ -128,8 +128,7 @@ def chosen_tries(dag_runs: DataFrame) -> DataFrame:
     """Per logical date, the successful try that started last."""
     latest = F.max_by(F.struct("run_id", "try_number"), F.col("started_at"))
     return (dag_runs.where(F.col("state") == "success").groupBy("logical_date")
-            .agg(latest.alias("_t")).select(F.col("_t.run_id").alias("run_id"),
-                                             F.col("_t.try_number").alias("try_number")))
+            .agg(latest.alias("_t")).select("logical_date", "_t.run_id", "_t.try_number"))
 
 
 def load_days(spark: SparkSession, responses: DataFrame, dag_runs: DataFrame, table: str,
@@ -137,20 +136,23 @@ def load_days(spark: SparkSession, responses: DataFrame, dag_runs: DataFrame, ta
     """Land the chosen try's records of each run date as one partition of
     ``table`` (and its rejects under ``quarantine``).  Only the partitions
     being loaded are replaced, so dates load in any order and a rerun of a
-    date gives the same table."""
+    date gives the same table.  A date whose chosen try gave no record, or no
+    reject, loses what an earlier load landed there."""
     tries = chosen_tries(dag_runs)
     r = responses.join(tries, ["run_id", "try_number"], "left_semi")
     if days is not None:
         r = r.where(F.col("run_date").isin(list(days)))
+        tries = tries.where(F.col("logical_date").isin(list(days)))
+    loaded = tries.select(F.col("logical_date").alias("run_date"))
     c = classify_responses(r, keep=("request_id", "run_date")).persist(StorageLevel.DISK_ONLY)
     records = c.where(F.col("reason").isNull()).select("run_date", "request_id", *RECORD_OUTPUT)
     try:
-        overwrite_partitions(records, table, "run_date")
+        overwrite_partitions(records, table, "run_date", loaded)
         overwrite_partitions(c.where(F.col("reason").isNotNull()).select("run_date", "request_id", "reason"),
-                             quarantine, "run_date")
+                             quarantine, "run_date", loaded)
     finally:
         c.unpersist()
-    return read_partitions(records, table)
+    return read_partitions(records, table, "run_date")
 
 
 def daily_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -41,16 +40,24 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(f"{table_dir}/v={versions[-1]}")
 
 
-def overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
+def overwrite_partitions(df: DataFrame, path: str, column: str, loaded: DataFrame | None = None) -> None:
     """Replace only the ``column`` partitions present in ``df``; all others
     stay as they are.  Loading a partition twice gives the same table.
 
+    ``loaded`` lists further ``column`` values to replace.  One without rows
+    in ``df`` gets a single row that is NULL in all other columns, so nothing
+    of an earlier load stays; ``read_partitions`` leaves such rows out.
+
     Rows are clustered by ``column`` so each task writes few files, and Spark
     splits large partitions and joins small ones by their measured size."""
+    if loaded is not None:
+        empty = loaded.select(column).distinct().join(df.select(column), column, "left_anti")
+        df = df.unionByName(empty, allowMissingColumns=True)
     (df.hint("rebalance", F.col(column)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(path))
 
 
-def read_partitions(df: DataFrame, path: str) -> DataFrame:
+def read_partitions(df: DataFrame, path: str, column: str) -> DataFrame:
     """What was landed from ``df``, with its schema; empty if no row was."""
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    landed = df.sparkSession.read.schema(df.schema).parquet(path)
+    return landed.dropna("all", subset=[c for c in landed.columns if c != column])

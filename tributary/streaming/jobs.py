@@ -124,26 +124,33 @@ def stream_dedup(spark: SparkSession, folder: str, state_store: str | None = ROC
     return spark.read.parquet(f"{run}/table")
 
 
-def resume_ingest(spark: SparkSession, topic_path: str, commits: DataFrame, run: str):
-    """Continue a stopped ingest from its commit log.
+def saved_offsets(commits: DataFrame) -> list[tuple[str, int, int]]:
+    """Topic, partition and next offset to read of each partition that the
+    commit log shows as read.  One row per topic partition, however long the log."""
+    done = commits.where(F.col("committed_at").isNotNull()).groupBy("topic", "partition").agg(F.max("end_offset"))
+    return sorted(tuple(row) for row in done.collect())
+
+
+def resume_ingest(spark: SparkSession, topic_path: str, commits: DataFrame, run: str, table: str | None = None):
+    """Continue a stopped ingest from its commit log, appending to ``table``
+    (by default a new one, ``<run>/table``).
 
     Resume offsets are the largest committed ``end_offset`` per partition; a
-    partition without committed rows starts from its earliest offset.  Each
+    partition without committed rows starts from its earliest offset.  They are
+    a plain filter on position, so the scan skips what was read before.  Each
     micro-batch appends its decoded rows and logs its own commit rows, so a
     later restart from ``<run>/commits`` (plus the old log) adds nothing."""
-    done = (commits.where(F.col("committed_at").isNotNull()).dropDuplicates()
-            .groupBy("topic", "partition").agg(F.max("end_offset").alias("_resume")))
+    table = table or f"{run}/table"
     first_batch = commits.agg(F.coalesce(F.max("batch_id") + 1, F.lit(0)).alias("_b")).first()["_b"]
     stream = stream_topic(spark, topic_path)
-    # One row per topic partition: small by construction.
-    stream = stream.join(F.broadcast(done), ["topic", "partition"], "left") \
-        .where(F.col("_resume").isNull() | (F.col("offset") >= F.col("_resume")))
+    for topic, partition, offset in saved_offsets(commits):
+        stream = stream.where((F.col("topic") != topic) | (F.col("partition") != partition) | (F.col("offset") >= offset))
     rows = decode_messages(stream, keep=("topic", "partition", "offset"))
 
     def land(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            _write_batch_part(batch.drop("topic"), f"{run}/table", batch_id)
+            _write_batch_part(batch.drop("topic"), table, first_batch + batch_id)
             log = (batch.groupBy("topic", "partition")
                    .agg(F.min("offset").alias("start_offset"), (F.max("offset") + 1).alias("end_offset"))
                    .select(F.lit(first_batch + batch_id).cast("long").alias("batch_id"), "topic", "partition",
