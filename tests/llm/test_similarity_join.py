@@ -70,3 +70,14 @@ def test_search_finds_all_similar_sets(sets, percent):
     arrays = [np.array(sorted(s), np.uint64) for s in sets]
     expected = {(a, b) for a, x in enumerate(sets) for b, y in enumerate(sets) if 100 * len(x & y) >= percent * len(x | y)}
     assert set(similarity_join.search(arrays, arrays, percent)) == expected
+
+
+def test_forest_keeps_groups_with_one_link_per_member():
+    forest = similarity_join._Forest()
+    top = 2 ** 64 - 1
+    for one in (7, 3, top, 9):
+        for other in (9, 7, top, 3):
+            forest.join(one, other)
+    forest.join(5, 4)
+    forest.join(6, 6)
+    assert sorted(forest.links()) == [(3, 7), (3, 9), (3, top), (4, 5)]

@@ -323,24 +323,48 @@ def _compare_with_hubs(pairs: DataFrame, store: SetStore, percent: int) -> DataF
     return pairs.mapInArrow(compare, "hub long, member long, far double, linked boolean")
 
 
+class _Forest:
+    """Joins linked members into trees, so that a group of many near copies
+    leaves one link for each member instead of one for each pair."""
+
+    def __init__(self):
+        self.above: dict[int, int] = {}
+
+    def root(self, member: int) -> int:
+        above = self.above
+        while (up := above.setdefault(member, member)) != member:
+            above[member] = member = above[up]
+        return member
+
+    def join(self, one: int, other: int) -> None:
+        one, other = self.root(one), self.root(other)
+        if one != other:
+            self.above[max(one, other)] = min(one, other)
+
+    def links(self) -> list[tuple[int, int]]:
+        return [(top, member) for member in list(self.above) if (top := self.root(member)) != member]
+
+
 def _search_cells(store: SetStore, percent: int) -> Callable[[pa.Table], pa.Table]:
     def find(table: pa.Table) -> pa.Table:
         rows = table.to_pandas()
-        links: list[tuple[int, int]] = []
+        forest = _Forest()
         for _, cell in rows.groupby(["hub", "left", "right"], sort=False):
             ask, held = (np.unique(cell.member[cell.asks == a].to_numpy(np.int64)).view(np.uint64) for a in (True, False))
             if len(ask) and len(held):
                 sets = store.get(np.concatenate([ask, held]))
-                links += ((ask[a], held[b]) for a, b in search([sets[m] for m in ask.tolist()], [sets[m] for m in held.tolist()], percent)
-                          if ask[a] != held[b])
-        found = np.array(links, np.uint64).reshape(-1, 2).view(np.int64)
+                ask, held = ask.tolist(), held.tolist()
+                for a, b in search([sets[m] for m in ask], [sets[m] for m in held], percent):
+                    forest.join(ask[a], held[b])
+        found = np.array(forest.links(), np.uint64).reshape(-1, 2).view(np.int64)
         return pa.table({"src": found[:, 0], "dst": found[:, 1]})
 
     return find
 
 
 def _other_links(compared: DataFrame, store: SetStore, percent: int) -> DataFrame:
-    """Links among the members of a hub that the hub itself does not show.
+    """Links among the members of a hub that the hub itself does not show,
+    thinned out to those that keep linked members connected.
 
     Jaccard distance is a metric: a member that the hub links can only be
     linked with one whose distance from the hub is at most twice the limit."""
