@@ -36,3 +36,16 @@ def test_templates_generalise_ids_and_carry_labels(spark):
     found = {r.page_id: r for r in url_filter.judge_urls(spark.createDataFrame(rows, "page_id int, url string"), rules).collect()}
     assert found[20].template == "/spam/*/x" and found[20].verdict == "block"
     assert found[45].template == "/news/*/x" and found[45].verdict == "allow"
+
+
+def test_templates_without_labels_take_those_of_similar_ones(spark):
+    # Made up: nearly all labelled pages are blocked.
+    paths = {"a.test/win/": "block", "a.test/bet/": "block", "a.test/new/": "block",  # unlabelled, all of its host is blocked
+             "b.test/x/win/": "block", "b.test/x/odd/": "block", "b.test/y/blog/": "allow", "b.test/x/new/": "block", "b.test/y/new/": "allow",
+             "c.test/win/": "block",  # from other hosts
+             "d.test/about/": "allow"}  # nothing is known
+    rules = [(v, p) for p, v in paths.items() if "new" not in p and p[0] in "ab"]
+    rows = [(f"{p}{n}", f"http://{p}{n}") for p in paths for n in range(30)]
+    found = url_filter.judge_urls(spark.createDataFrame(rows, "page_id string, url string"), rules).collect()
+    assert {(r.page_id.rstrip("0123456789"), r.verdict) for r in found} == set(paths.items())
+    assert {r.purity for r in found if r.host == "d.test"} == {0.5}

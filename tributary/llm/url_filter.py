@@ -2,10 +2,11 @@
 
 Rules settle the URLs they fit.  For the others, a tree of path templates is
 built per host: at each level a segment that many pages share stays as it is,
-and the varying ones (ids, titles) become ``*``.  Branches that differ in one
-segment and are blocked equally often, as far as their labels can tell, are
-merged.  The URLs that rules fit are the labels: a template is rejected when
-the smoothed share of blocked ones among them exceeds one half.
+and the varying ones (ids, titles) become ``*``.  The URLs that rules fit are
+the labels: a template is rejected when the smoothed share of blocked ones
+among them exceeds one half.  Templates with few labels or none take those of
+similar ones, first on their host and then on others; what nothing speaks
+against is allowed.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,8 +29,11 @@ DEPTH = 6
 #: A segment stays as it is when it holds at least this share of its branch.
 COMMON = 0.05
 LEAST_PAGES = 3
-#: Labels that the overall share of blocked URLs counts for.
+#: Labels, half of them blocked, that are added to those of each template.
 PRIOR_LABELS = 4.0
+#: Share of the labelled templates of a family that lean the same way if it
+#: speaks for the others.
+AGREED = 0.8
 
 
 def host_of(url: Column) -> Column:
@@ -77,23 +81,50 @@ def with_templates(urls: DataFrame) -> DataFrame:
     return urls.withColumn("template", F.when(deeper, F.concat("template", F.lit("/*"))).otherwise(F.col("template"))).drop("parts")
 
 
+def _families(template: Column) -> Column:
+    """Names of the families a template belongs to on its own host, nearest
+    first.  From the last level up: templates that differ in one segment, then
+    all below the same branch; at the top that is the whole host."""
+    parts = F.slice(F.split(template, "/"), 2, DEPTH + 1)
+
+    def at(level: Column) -> Column:
+        above = F.slice(parts, F.lit(1), level - 1)
+        same_form = F.concat(above, F.array(F.lit("*")), F.slice(parts, level + 1, F.size(parts)))
+        return F.array(F.concat(F.lit("="), F.array_join(same_form, "/")), F.concat(F.lit("<"), F.array_join(above, "/")))
+
+    levels = F.reverse(F.sequence(F.lit(1), F.greatest(F.size(parts), F.lit(1))))
+    return F.flatten(F.transform(levels, at))
+
+
 def template_purity(urls: DataFrame) -> DataFrame:
     """``host``, ``template`` and ``purity``, the smoothed share of blocked
-    URLs among the labelled ones of the template's merged branch.  ``urls`` has
-    ``blocked``: 1, 0, or null where a URL has no label."""
-    nodes = urls.groupBy("host", "template").agg(F.count("blocked").alias("labels"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("blocked")).checkpoint()
-    overall = nodes.agg(F.sum("blocked") / F.greatest(F.sum("labels"), F.lit(1))).first()[0] or 0.0
-    # Siblings: equal but for the first segment.
-    nodes = nodes.withColumn("family", F.regexp_replace("template", r"^/[^/]*", "/*"))
-    family = nodes.filter("labels > 0").groupBy("host", "family").agg(F.sum("labels").alias("all_labels"), F.sum("blocked").alias("all_blocked"))
-    share = F.col("all_blocked") / F.col("all_labels")
-    error = F.sqrt(share * (1 - share) / F.col("labels"))
-    alike = (F.col("labels") > 0) & (F.abs(F.col("blocked") / F.greatest("labels", F.lit(1)) - share) <= 2 * error)
-    merged = nodes.join(family, ["host", "family"], "left").withColumn("alike", F.coalesce(alike, F.lit(False)))
-    pooled = merged.filter("alike").groupBy("host", "family").agg(F.sum("labels").alias("more_labels"), F.sum("blocked").alias("more_blocked"))
-    merged = merged.join(pooled, ["host", "family"], "left")
-    labels, blocked = (F.when(F.col("alike"), F.col(f"more_{c}")).otherwise(F.col(c)) for c in ("labels", "blocked"))
-    return merged.select("host", "template", ((blocked + PRIOR_LABELS * overall) / (labels + PRIOR_LABELS)).alias("purity"))
+    URLs among the labels that speak for the template: one half if there are
+    none.  ``urls`` has ``blocked``: 1, 0, or null where a URL has no label.
+
+    A family speaks for its templates when nearly all of its labelled ones lean
+    the same way.  Templates with labels join the nearest such family that they
+    do not differ from by more than chance; those without take the nearest one,
+    on other hosts if their own has none."""
+    nodes = (urls.groupBy("host", "template")
+             .agg(F.count("blocked").alias("labels"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("blocked"))
+             .withColumn("share", F.col("blocked") / F.greatest("labels", F.lit(1))).checkpoint())
+    own = F.transform(_families(F.col("template")), lambda f: F.struct(F.col("host").alias("owner"), f.alias("family")))
+    # Other hosts tell something only about a path that has a name in common with theirs.
+    alike = F.array_insert(F.filter(_families(F.col("template")), lambda f: f.startswith("=")), 1, F.concat(F.lit("."), F.col("template")))
+    others = F.transform(F.filter(alike, lambda f: f.rlike("(^.|/)[^*/]")),
+                         lambda f: F.struct(F.lit(None).cast("string").alias("owner"), f.alias("family")))
+    members = (nodes.select("*", F.posexplode(F.concat(own, others)).alias("distance", "f"))
+               .withColumn("key", F.xxhash64(F.col("f.owner").isNull(), "f.owner", "f.family")))
+    families = (members.filter("labels > 0").groupBy("key")
+                .agg(F.sum("labels").alias("all_labels"), F.avg("share").alias("all_share"), F.avg(F.signum(F.col("share") - 0.5)).alias("lean"))
+                .filter(F.abs("lean") >= 2 * AGREED - 1).drop("lean").checkpoint())
+    error = F.sqrt(F.col("all_share") * (1 - F.col("all_share")) / F.col("labels"))
+    joins = (F.col("labels") == 0) | (F.col("f.owner").isNotNull() & (F.abs(F.col("share") - F.col("all_share")) <= 2 * error))
+    nearest = (members.join(broadcast_if_small(families), "key").filter(joins).groupBy("host", "template")
+               .agg(F.min(F.struct("distance", "all_labels", "all_share")).alias("near")))
+    labels, share = F.coalesce("near.all_labels", "labels"), F.coalesce("near.all_share", "share")
+    return nodes.join(nearest, ["host", "template"], "left").select(
+        "host", "template", ((labels * share + PRIOR_LABELS / 2) / (labels + PRIOR_LABELS)).alias("purity"))
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]] = RULES) -> DataFrame:
