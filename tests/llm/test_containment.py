@@ -46,3 +46,17 @@ def test_license_notices(spark):
             (3, "The MIT press released a license"), (4, None), (5, "Licensed under the Apache License, Version 2.0.")]
     found = licenses.find_notices(spark.createDataFrame(rows, "doc_id int, text string")).collect()
     assert sorted((r.doc_id, r.license) for r in found) == [(1, "MIT"), (2, "CC-BY-NC-4.0"), (2, "reserved"), (5, "Apache-2.0")]
+
+
+def test_licenses_that_differ_in_a_word(spark):
+    # Made up for the test.
+    work, program = "This work is licensed under the GNU {}.", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published"
+    texts = {1: (work.format("General Public License, version 3"), {"GPL-3.0"}), 2: (work.format("General Public License, version 2"), {"GPL-2.0"}),
+             3: (program.format("Affero General Public License"), {"AGPL"}), 4: (program.format("Lesser General Public License"), {"LGPL"}),
+             5: (program.format("General Public License"), {"GPL"}), 6: (work.format("General Public License"), {"GPL"}),
+             7: (" ".join(work.format(f"General Public License, version {n}") for n in (2, 3)), {"GPL-2.0", "GPL-3.0"})}
+    rows = [(100 * n + before, "word " * before + text) for n, (text, _) in texts.items() for before in range(9)]
+    found = {n: set() for n, _ in rows}
+    for r in licenses.find_notices(spark.createDataFrame(rows, "doc_id int, text string")).collect():
+        found[r.doc_id].add(r.license)
+    assert found == {n: texts[n // 100][1] for n, _ in rows}

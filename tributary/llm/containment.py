@@ -64,14 +64,24 @@ def find_contained(documents: DataFrame, items: DataFrame, least_words: int = SH
     one shingle.  Null and empty texts match nothing, repeated rows of a
     document give one row per item, and an empty table gives an empty result.
     """
+    return (find_passages(documents, items.select("item_id", "text", F.lit(None).cast("string").alias("telling")), least_words)
+            .groupBy("doc_id", "text_hash", "item_id").agg(F.max("share").alias("containment")))
+
+
+def find_passages(documents: DataFrame, items: DataFrame, least_words: int = SHINGLE) -> DataFrame:
+    """As ``find_contained``, with a row for each window that holds an item:
+    its ``share`` there, its ``size`` in shingles and its ``start``, the place
+    in the document where its first word would be.  ``items`` also has
+    ``telling``: five words in a row without which it is not found, or null."""
     work_root(documents.sparkSession)  # makes sure that there is a folder for checkpoints
-    sought = (items.select("item_id", words(F.col("text")).alias("words"))
+    sought = (items.select("item_id", words(F.col("text")).alias("words"), words(F.col("telling")).alias("telling"))
               .filter(F.size("words") >= max(1, least_words))
               .withColumn("width", F.least(F.size("words"), F.lit(SHINGLE))))
     widths = [r.width for r in sought.select("width").distinct().collect()]  # five at most
     cut = F.coalesce(*(F.when(F.col("width") == w, shingles("words", w)) for w in widths or [SHINGLE]))
-    sought = (sought.select("item_id", F.array_distinct(cut).alias("all"))
-              .select("item_id", F.size("all").alias("size"), F.explode("all").alias("shingle"))
+    sought = (sought.select("item_id", F.array_distinct(cut).alias("all"), F.get(shingles("telling", SHINGLE), F.lit(0)).alias("telling"))
+              .select("item_id", "telling", F.size("all").alias("size"), F.posexplode("all").alias("at", "shingle"))
+              .withColumn("told", F.coalesce(F.col("shingle") == F.col("telling"), F.lit(True))).drop("telling")
               .withColumn("level", F.ceil(F.log2("size")).cast("int")).distinct().checkpoint())
     levels = broadcast_if_small(sought.select("shingle", "level").distinct())
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), words(F.col("text")).alias("words"))
@@ -81,17 +91,18 @@ def find_contained(documents: DataFrame, items: DataFrame, least_words: int = SH
     for more in runs[1:]:
         found = found.unionAll(more)
     found = (found.join(levels, "shingle")
-             .select("doc_id", "text_hash", "level", "shingle", F.explode(F.array(step, step - 1)).alias("window"))
-             .distinct().checkpoint())
+             .select("doc_id", "text_hash", "level", "shingle", "place", F.explode(F.array(step, step - 1)).alias("window"))
+             .groupBy("doc_id", "text_hash", "level", "shingle", "window").agg(F.min("place").alias("place")).checkpoint())
     window = ["doc_id", "text_hash", "level", "window"]
     near = (_signatures(found, *window)
             .join(_signatures(sought, "item_id", "size", "level"), ["level", "band", "lowest"])
             .select(*window, "item_id", "size").distinct())
-    held = found.select(F.col("shingle").alias("held"), *(F.col(c).alias(f"{c}_held") for c in window))
+    held = found.select(F.col("shingle").alias("held"), "place", *(F.col(c).alias(f"{c}_held") for c in window))
     same = [F.col(c).eqNullSafe(F.col(f"{c}_held")) for c in window]
     share = F.count("*") / F.col("size")
     return (near.join(held, same)
-            .select(*near.columns, F.col("held").alias("shingle"))
-            .join(sought.select("item_id", "shingle"), ["item_id", "shingle"])
-            .groupBy(*window, "item_id", "size").agg(share.alias("share")).filter(F.col("share") >= CONTAINED)
-            .groupBy("doc_id", "text_hash", "item_id").agg(F.max("share").alias("containment")))
+            .select(*near.columns, F.col("held").alias("shingle"), "place")
+            .join(sought.select("item_id", "shingle", "at", "told"), ["item_id", "shingle"])
+            .groupBy(*window, "item_id", "size")
+            .agg(share.alias("share"), F.mode(F.col("place") - F.col("at"), True).alias("start"), F.max("told").alias("told"))
+            .filter((F.col("share") >= CONTAINED) & F.col("told")).drop("told"))

@@ -2,12 +2,15 @@
 
 The search is that of ``containment``: MinHash bands over overlapping text
 windows retrieve templates with a collision probability of at least 0.999, and
-exact shingle containment verifies them."""
+exact shingle containment verifies them.  Where several fit one passage, the
+one that it holds most of counts, and of equal ones the longest."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..sources.tables import table_path
-from .containment import find_contained
+from .containment import find_passages
 
 #: License identifiers and the notices by which texts name them.
 NOTICES = [
@@ -29,17 +32,27 @@ NOTICES = [
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("reserved", "All rights reserved"),
 ]
+for _name, _words in (("GPL", "General"), ("AGPL", "Affero General"), ("LGPL", "Lesser General")):
+    NOTICES += [(_name, f"This work is licensed under the GNU {_words} Public License")]
+    if _name != "GPL":
+        NOTICES += [(_name, f"This {_what} is free software: you can redistribute it and/or modify it under the terms of the GNU {_words} Public License")
+                    for _what in ("program", "library")]
+#: Five words in a row that tell a notice from those of other licenses or versions.
+TELLING = ["General Public License, version 2", "General Public License, version 3", "the GNU Affero General Public",
+           "the GNU Lesser General Public", "the GNU General Public License", "Public License, v. 2.0"]
 
 
 def find_notices(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
     """``doc_id``, ``text_hash``, ``license`` and ``containment`` of each
-    license that a document names; odd rows are treated as in ``find_contained``."""
+    license that a document names; odd rows are treated as in ``containment.find_contained``."""
     spark = documents.sparkSession
-    templates = spark.createDataFrame([(n, *x) for n, x in enumerate(notices)], "item_id int, license string, text string")
-    return (find_contained(documents, templates, least_words=1)
+    rows = [(n, name, text, next((t for t in TELLING if t in text), None)) for n, (name, text) in enumerate(notices)]
+    templates = spark.createDataFrame(rows, "item_id int, license string, text string, telling string")
+    passage = Window.partitionBy("doc_id", "text_hash", "start").orderBy(F.desc("share"), F.desc("size"))
+    return (find_passages(documents, templates, least_words=1)
+            .withColumn("rank", F.rank().over(passage)).filter("rank = 1")
             .join(templates.select("item_id", "license"), "item_id")
-            .groupBy("doc_id", "text_hash", "license").agg({"containment": "max"})
-            .withColumnRenamed("max(containment)", "containment"))
+            .groupBy("doc_id", "text_hash", "license").agg(F.max("share").alias("containment")))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
