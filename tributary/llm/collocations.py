@@ -27,13 +27,13 @@ from pyspark.sql import functions as F
 from ..sources.tables import table_path
 from ..workspace import new_run_dir, work_root
 from .arrays import SortedTable
-from .words import mix, text_buffer
+from .words import mix, runs, text_buffer
 
 #: Words of which no phrase crosses one: punctuation and line breaks.
 _BREAK = b"."
 _FOLD = bytes(46 if c in b".,;:!?\n\v\f\r" else c + 32 if 65 <= c <= 90 else c for c in range(256))
 #: Words that a task holds at a time; a longer text is held whole.
-HELD = 1 << 20
+HELD = 1 << 19
 #: Numbers in one file of a table.
 SHARD_ROWS = 1_000_000
 _HALF = np.uint64(32)
@@ -77,6 +77,16 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
 
+def _with_key(pairs: DataFrame) -> DataFrame:
+    """Spread pairs evenly over all keys, without giving two the same."""
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("key", pa.array(mix(batch.column("pair").to_numpy().view(np.uint64)).view(np.int64)))
+
+    return (pairs.mapInArrow(spread, "pair long, n long, key long")
+            .select("key", F.shiftrightunsigned("pair", 32).alias("first"), F.col("pair").bitwiseAND((1 << 32) - 1).alias("last"), "n"))
+
+
 def _numbered(rows: DataFrame, root: str) -> tuple[DataFrame, SortedTable]:
     """Give each row an ``id`` from 1 on, and keep the ids by ``key`` in a table."""
     bits = max(1, int(np.ceil(np.log2(rows.count() / SHARD_ROWS + 1))))
@@ -139,22 +149,35 @@ def _pairs(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_pairs(streams: DataFrame, tables: list[SortedTable]) -> DataFrame:
-    """Counts of all phrases one word longer than those of the last table, by
-    the ids of their ``first`` and ``last`` part."""
+    """Counts ``n`` of all phrases one word longer than those of the last table, by
+    ``pair``: the ids of their first and last part, 32 bits each."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        rows = lambda: pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(counts)], names=["pair", "n"])
         for stream in (s for batch in batches for s in batch.column(0)):
             ids = np.frombuffer(stream.as_buffer(), np.uint32).astype(np.uint64)
             for table in tables:
-                at, pairs = _pairs(ids)
-                keys, where = np.unique(mix(pairs), return_inverse=True)
+                at, found = _pairs(ids)
+                keys, where = np.unique(mix(found), return_inverse=True)
                 longer = np.zeros(max(0, len(ids) - 1), np.uint64)
                 longer[at] = table.get(keys, "id")[0][where]
                 ids = longer
-            pairs, counts = np.unique(_pairs(ids)[1], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(v.astype(np.int64)) for v in (mix(pairs).view(np.int64), pairs >> _HALF, pairs & np.uint64(2**32 - 1), counts)],
-                                             names=["key", "first", "last", "n"])
+            found, often = np.unique(_pairs(ids)[1], return_counts=True)
+            pairs, counts = _summed(np.concatenate([pairs, found]), np.concatenate([counts, often]))
+            if len(pairs) >= 2 * HELD:
+                yield rows()
+                pairs, counts = pairs[:0], counts[:0]
+        yield rows()
+
+    return streams.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+
 
-    return streams.mapInArrow(count, "key long, first long, last long, n long").groupBy("key", "first", "last").agg(F.sum("n").alias("n"))
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One count for each key, in ascending order."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = runs(keys)
+    return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts
 
 
 def _described(pairs: DataFrame, shorter: DataFrame) -> DataFrame:
@@ -184,7 +207,7 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int) -> tuple[DataFra
                             F.col("word").alias("phrase"), none.alias("firsts"), none.alias("lasts"))]
     tables: list[SortedTable] = []
     for size in range(2, longest + 1):
-        pairs, table = _numbered(_count_pairs(streams, tables).filter(F.col("n") >= least).checkpoint(), f"{root}/{size}")
+        pairs, table = _numbered(_with_key(_count_pairs(streams, tables).filter(F.col("n") >= least).checkpoint()), f"{root}/{size}")
         _described(pairs, known[-1]).write.parquet(f"{root}/phrases-{size}")
         known.append(spark.read.parquet(f"{root}/phrases-{size}"))
         tables.append(table)
