@@ -5,6 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from tributary.functions.codec import decode_record, encode_record, is_json_object, message_text, record_columns
+from tributary.operators.messages import decode_messages
 from tributary.schemas import RECORD_FIELDS
 
 # Payloads made up for these tests, one per decode rule.
@@ -84,3 +85,15 @@ def test_encode_then_decode_round_trips(spark):
     assert math.isnan(b.pop("longitude")) and math.isnan(a.pop("longitude"))
     assert a == b
     assert '"gender":null' in enc.select(F.col("value").cast("string")).first()[0]
+
+
+def test_of_a_repeated_field_the_last_value_counts_whatever_its_type(spark):
+    payloads = ['{"postcode": 123, "postcode": "0123"}', '{"postcode": 123, "postcode": 12.0}', '{"postcode": "1", "postcode": 7}',
+                '{"postcode": 1, "postcode": 3000000000}', '{"postcode": 1, "postcode": {"a": 1}}', '{"postcode": 1, "postcode": null}',
+                '{"latitude": 1, "latitude": "x"}', '{"latitude": 1, "latitude": -122.4194}', '{"latitude": 1, "latitude": "NaN", "postcode": 5}',
+                '{"longitude": 1, "longitude": -Infinity}', '{"city": "my postcode is a postcode", "postcode": 8}']
+    df = spark.createDataFrame([(n, p.encode()) for n, p in enumerate(payloads)], "offset int, value binary")
+    rows = [r for r in decode_messages(df, keep=("offset",)).orderBy("offset").collect()]
+    assert [r.postcode for r in rows] == [None, None, 7, None, None, None, None, None, 5, None, 8]
+    assert rows[6].latitude is None and rows[7].latitude == -122.41940307617188 and math.isnan(rows[8].latitude)
+    assert rows[9].longitude == float("-inf")

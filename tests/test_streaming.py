@@ -12,7 +12,9 @@ from tributary.plans import keyed_reports as K, producer
 from tributary.plans.inputs import decoded, topic
 from tributary.schemas import ENVELOPE_SCHEMA, RECORD_FIELDS
 from tributary.sources.tables import read_table
+from tributary.sources.topic import stream_topic
 from tributary.streaming import jobs
+from tributary.streaming.bounded import run_available_now
 from tributary.workspace import new_run_dir
 
 ODD = data("odd")
@@ -21,9 +23,9 @@ TOPIC = f"{ODD}/user_topic.parquet"
 
 def test_ingest_keeps_every_row_and_restart_adds_nothing(spark):
     run = new_run_dir(spark, "test_ingest")
-    jobs.ingest_topic(spark, TOPIC, run)
+    jobs.ingest_topic(stream_topic(spark, TOPIC), run)
     first = spark.read.parquet(f"{run}/table").count()
-    query = jobs.ingest_topic(spark, TOPIC, run)
+    query = jobs.ingest_topic(stream_topic(spark, TOPIC), run)
     assert sum(p["numInputRows"] for p in query.recentProgress) == 0
     assert spark.read.parquet(f"{run}/table").count() == first
     assert rows_of(spark.read.parquet(f"{run}/table")) == rows_of(decoded(spark, ODD, keep=()))
@@ -64,19 +66,19 @@ def test_checkpoint_resume_reads_from_committed_offsets(spark):
     assert rows_of(got) == rows_of(spark.createDataFrame(want, src.schema))
     # A restart from the old log plus the commits this run logged adds nothing.
     run = new_run_dir(spark, "test_resume")
-    jobs.resume_ingest(spark, TOPIC, commits, run)
+    run_available_now(jobs.resumed(stream_topic(spark, TOPIC), commits, run))
     log = commits.unionByName(spark.read.parquet(f"{run}/commits").drop("_batch"))
     again = new_run_dir(spark, "test_resume_again")
-    jobs.resume_ingest(spark, TOPIC, log, again)
+    run_available_now(jobs.resumed(stream_topic(spark, TOPIC), log, again))
     assert _rows_in(spark, f"{again}/table") == 0
 
 
 def test_resume_appends_to_the_table_and_filters_in_the_scan(spark):
     run, later = new_run_dir(spark, "test_append"), new_run_dir(spark, "test_append_later")
     commits = read_table(spark, ODD, "ingest_commits")
-    jobs.resume_ingest(spark, TOPIC, commits.limit(0), run)
+    run_available_now(jobs.resumed(stream_topic(spark, TOPIC), commits.limit(0), run))
     before = _rows_in(spark, f"{run}/table")
-    query = jobs.resume_ingest(spark, TOPIC, commits, later, table=f"{run}/table")
+    query = run_available_now(jobs.resumed(stream_topic(spark, TOPIC), commits, later, jobs.to_parts(f"{run}/table")))
     assert _rows_in(spark, f"{run}/table") == before + jobs.checkpoint_resume(spark, ODD).count() > before
     plan = query._jsq.explainInternal(False)
     pushed = plan[plan.index("PushedFilters"):]
@@ -203,8 +205,8 @@ def test_keyed_stream_ignores_batch_boundaries_and_restarts(spark):
     # The topic cut into many small files, read one file per micro-batch.
     run = new_run_dir(spark, "test_keyed_batches")
     topic(spark, ODD).write.option("maxRecordsPerFile", "400").parquet(f"{run}/topic")
-    jobs._keyed_stream(spark, f"{run}/topic", run, max_files_per_trigger=1)
-    query = jobs._keyed_stream(spark, f"{run}/topic", run, max_files_per_trigger=1)
+    run_available_now(jobs.keyed(stream_topic(spark, f"{run}/topic", 1), run))
+    query = run_available_now(jobs.keyed(stream_topic(spark, f"{run}/topic", 1), run))
     assert sum(p["numInputRows"] for p in query.recentProgress) == 0
     from tributary.sinks.keyed import read_keyed
 
@@ -217,8 +219,7 @@ def test_compacted_keyed_table_reads_the_same(spark):
 
     run = new_run_dir(spark, "test_compact")
     topic(spark, ODD).write.option("maxRecordsPerFile", "1500").parquet(f"{run}/topic")
-    jobs._keyed_stream(spark, f"{run}/topic", run, base=read_table(spark, ODD, "profile_store"),
-                       max_files_per_trigger=2)
+    run_available_now(jobs.keyed(stream_topic(spark, f"{run}/topic", 2), run, base=read_table(spark, ODD, "profile_store")))
     before = rows_of(read_keyed(spark, f"{run}/keyed", with_written_at=True))
     upto = compact_keyed(spark, f"{run}/keyed")
     assert upto >= 1

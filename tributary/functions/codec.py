@@ -32,9 +32,42 @@ def decode_record(text: Column, schema: T.StructType = RECORD_SCHEMA) -> Column:
     return F.from_json(text, schema)
 
 
-def record_columns(struct_col: str = "_record", fields=RECORD_FIELDS) -> list[Column]:
-    """The decoded struct expanded to top-level columns."""
-    return [F.col(f"{struct_col}.{name}").alias(name) for name in fields]
+# Fields that a JSON value of another type turns into NULL.
+_TYPED_FIELDS = tuple(f.name for f in RECORD_SCHEMA if not isinstance(f.dataType, T.StringType))
+
+
+def repeated_fields(text: Column) -> Column:
+    """The last values of the typed fields, whatever their JSON type, if the
+    text names one of them twice or more; else NULL.
+
+    The reader keeps an earlier value when a later one has the wrong type, so a
+    repeated field is read as a VARIANT, which takes any value."""
+    again = F.lit(False)
+    for name in _TYPED_FIELDS:
+        first = F.position(F.lit(name), text)
+        again = again | (F.position(F.lit(name), text, first + 1) > first)
+    return F.when(again, F.from_json(text, T.StructType([T.StructField(n, T.VariantType()) for n in _TYPED_FIELDS])))
+
+
+def _last_value(value: Column, name: str) -> Column:
+    """A field's last value under the type rules of the record schema."""
+    if name == "postcode":
+        return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "int"))
+    alone = F.concat(F.lit('{"value": '), F.to_json(value), F.lit("}"))
+    return F.from_json(alone, T.StructType([T.StructField("value", RECORD_SCHEMA[name].dataType)]))["value"]
+
+
+def record_columns(struct_col: str = "_record", fields=RECORD_FIELDS, repeated_col: str | None = None) -> list[Column]:
+    """The decoded struct expanded to top-level columns; ``repeated_col`` holds
+    ``repeated_fields`` of the same text."""
+    def column(name: str) -> Column:
+        decoded = F.col(f"{struct_col}.{name}")
+        if repeated_col is None or name not in _TYPED_FIELDS:
+            return decoded.alias(name)
+        last = F.col(f"{repeated_col}.{name}")
+        return F.when(last.isNotNull(), _last_value(last, name)).otherwise(decoded).alias(name)
+
+    return [column(name) for name in fields]
 
 
 def object_fields(text: Column) -> Column:

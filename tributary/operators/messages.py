@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, functions as F
 
-from tributary.functions.codec import all_null, decode_record, message_text, record_columns
+from tributary.functions.codec import all_null, decode_record, message_text, record_columns, repeated_fields
 from tributary.schemas import RECORD_FIELDS
 
 MESSAGE_ID = ("topic", "partition", "offset")
@@ -13,9 +13,11 @@ def decode_messages(topic: DataFrame, keep=("partition", "offset", "timestamp"))
 
     One row per input row; nothing is dropped.  A single ``from_json`` parses
     each payload once, and Catalyst prunes the parse schema to the fields a
-    caller actually uses."""
-    decoded = topic.select(*keep, decode_record(message_text(F.col("value"))).alias("_record"))
-    return decoded.select(*keep, *record_columns("_record"))
+    caller actually uses.  Of a repeated field the last value counts, which
+    takes a second parse in the rare payloads that repeat a typed field."""
+    text = message_text(F.col("value"))
+    decoded = topic.select(*keep, decode_record(text).alias("_record"), repeated_fields(text).alias("_repeated"))
+    return decoded.select(*keep, *record_columns("_record", repeated_col="_repeated"))
 
 
 def unique_messages(topic: DataFrame) -> DataFrame:

@@ -37,6 +37,20 @@ def previous_high_water(df: DataFrame, keys: list[str], order_col: str, block: C
             .drop("_block", "_in_block", "_before"))
 
 
+def positions(df: DataFrame, keys: list[str], order_col: str, block: Column, out_col: str) -> DataFrame:
+    """Number the rows of each key 0, 1, 2, ... by ``order_col``.  Rows that are
+    equal in both are copies, of which one stays.  ``block`` must be monotone in
+    ``order_col`` within a key."""
+    rows = (df.withColumn("_block", block).repartition(*[F.col(k) for k in keys], F.col("_block"))
+            .dropDuplicates([*keys, "_block", order_col]))
+    blocks = rows.groupBy(*keys, "_block").agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(*keys, "_block", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(_block_window(keys, [order_col])) - 1
+    return (rows.withColumn("_place", place).join(blocks, [*keys, "_block"])
+            .withColumn(out_col, F.col("_before") + F.col("_place")).drop("_block", "_place", "_before"))
+
+
 def change_versions(df: DataFrame, key: str, order: list[str], block: Column,
                     value: Column, out_col: str = "version", unique_on: list[str] | None = None) -> DataFrame:
     """Number runs of equal ``value`` per key in ``order``: version 1 starts at

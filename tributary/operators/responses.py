@@ -39,6 +39,11 @@ def postcode_text(pc: Column) -> Column:
             .when(kind.isNotNull(), F.to_json(pc)))
 
 
+def typed_postcode(text: Column, is_number: Column) -> Column:
+    """The postcode with its JSON type again, from ``postcode_text`` and whether it was a number."""
+    return F.when(is_number, F.parse_json(text)).otherwise(text.cast("variant"))
+
+
 def parse_responses(responses: DataFrame, keep=("request_id",)) -> DataFrame:
     """Parse each body once: ``keep`` columns, ``_is_object``, the whole
     ``_results`` array and ``_person`` (its first element, NULL if none)."""

@@ -7,7 +7,7 @@ from tributary.functions.profile import parse_decimal
 from tributary.functions.timecols import seconds_between
 from tributary.operators.responses import RECORD_OUTPUT, classify_responses, gives_record, person_fields, parse_responses
 from tributary.sinks.tables import overwrite_partitions, read_partitions
-from tributary.sinks.topic import envelope, record_value, write_topic
+from tributary.sinks.topic import Publisher, envelope, record_value, to_folder
 from tributary.sources.tables import read_table
 from tributary.workspace import new_run_dir
 
@@ -19,7 +19,7 @@ def _responses(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "api_responses")
 
 
-def publish_records(accepted: DataFrame, topic_path: str, partitions: int = TOPIC_PARTITIONS,
+def publish_records(accepted: DataFrame, publish: Publisher, partitions: int = TOPIC_PARTITIONS,
                     key_by_email: bool = False) -> None:
     """Publish accepted records as JSON messages (postcode keeps its JSON
     type, NULL fields written as null).  The request id is the offset and
@@ -30,20 +30,21 @@ def publish_records(accepted: DataFrame, topic_path: str, partitions: int = TOPI
     spread_on = F.col("email") if key_by_email else F.col("request_id")
     partition = F.coalesce(F.pmod(F.xxhash64(spread_on), F.lit(partitions)), F.lit(0))
     value = record_value(postcode=F.col("_postcode"))
-    write_topic(envelope(accepted, value, partition, F.col("request_id"), F.col("fetched_at"), key=key), topic_path)
+    publish(envelope(accepted, value, partition, F.col("request_id"), F.col("fetched_at"), key=key))
 
 
-def produce(spark: SparkSession, responses: DataFrame, run_dir: str, key_by_email: bool = False) -> dict:
-    """Classify every response once, then land the records, publish them to
-    ``<run_dir>/topic`` and quarantine the rejected responses with their
-    reason.  Returns the paths written."""
+def produce(spark: SparkSession, responses: DataFrame, run_dir: str, key_by_email: bool = False,
+            publish: Publisher | None = None) -> dict:
+    """Classify every response once, then land the records, publish them (to
+    ``<run_dir>/topic`` unless ``publish`` sends them elsewhere) and quarantine
+    the rejected responses with their reason.  Returns the paths written."""
     keep = [c for c in ("request_id", "run_date", "status", "fetched_at") if c in responses.columns]
     classified = classify_responses(responses, keep=tuple(keep)).persist(StorageLevel.DISK_ONLY)
     paths = {k: f"{run_dir}/{k}" for k in ("records", "topic", "quarantine")}
     try:
         accepted = classified.where(F.col("reason").isNull())
         accepted.select("request_id", *RECORD_OUTPUT).write.parquet(paths["records"])
-        publish_records(accepted, paths["topic"], key_by_email=key_by_email)
+        publish_records(accepted, publish or to_folder(paths["topic"]), key_by_email=key_by_email)
         classified.where(F.col("reason").isNotNull()).select(*keep, "reason").write.parquet(paths["quarantine"])
     finally:
         classified.unpersist()
@@ -144,8 +145,8 @@ def load_days(spark: SparkSession, responses: DataFrame, dag_runs: DataFrame, ta
         r = r.where(F.col("run_date").isin(list(days)))
         tries = tries.where(F.col("logical_date").isin(list(days)))
     loaded = tries.select(F.col("logical_date").alias("run_date"))
-    c = classify_responses(r, keep=("request_id", "run_date")).persist(StorageLevel.DISK_ONLY)
-    records = c.where(F.col("reason").isNull()).select("run_date", "request_id", *RECORD_OUTPUT)
+    c = classify_responses(r, keep=("request_id", "run_date", "fetched_at")).persist(StorageLevel.DISK_ONLY)
+    records = c.where(F.col("reason").isNull()).select("run_date", "request_id", "fetched_at", *RECORD_OUTPUT)
     try:
         overwrite_partitions(records, table, "run_date", loaded)
         overwrite_partitions(c.where(F.col("reason").isNotNull()).select("run_date", "request_id", "reason"),
@@ -164,7 +165,11 @@ def daily_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def missed_run_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Days between the first and last logical date with no successful try."""
-    runs = read_table(spark, folder, "dag_runs")
+    return missed_days(read_table(spark, folder, "dag_runs"))
+
+
+def missed_days(runs: DataFrame) -> DataFrame:
+    """``day``, ``tries`` and ``last_state`` of each day without a successful run."""
     span = runs.agg(F.min("logical_date").alias("_lo"), F.max("logical_date").alias("_hi"))
     days = span.select(F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 DAY"))).alias("day"))
     per_day = (runs.groupBy(F.col("logical_date").alias("day"))

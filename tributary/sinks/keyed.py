@@ -60,7 +60,7 @@ def _latest_snapshot(spark: SparkSession, table: str):
     return max(done) if done else None
 
 
-def _current_rows(spark: SparkSession, table: str) -> DataFrame:
+def current_rows(spark: SparkSession, table: str) -> DataFrame:
     """Rows to merge: the newest snapshot plus the parts landed after it
     (found by partition pruning on the batch id), or all parts."""
     parts = spark.read.schema(PART_SCHEMA).parquet(table)
@@ -74,18 +74,20 @@ def _current_rows(spark: SparkSession, table: str) -> DataFrame:
 def read_keyed(spark: SparkSession, table: str, with_written_at: bool = False) -> DataFrame:
     """The current keyed table: last write per e-mail over all parts."""
     values = (*VALUE_FIELDS, "written_at") if with_written_at else VALUE_FIELDS
-    return last_write(_current_rows(spark, table), "email", order=ORDER, values=values)
+    return last_write(current_rows(spark, table), "email", order=ORDER, values=values)
 
 
-def compact_keyed(spark: SparkSession, table: str) -> int:
+def compact_keyed(spark: SparkSession, table: str, upto: int | None = None) -> int:
     """Write the current table (with its order columns) as a snapshot of
-    every part landed so far; later reads merge only the snapshot and the
-    newer parts.  Parts are never deleted, and a snapshot that did not
-    finish has no ``_SUCCESS`` and is ignored.  Returns the last batch id
-    the snapshot covers."""
-    parts = spark.read.schema(PART_SCHEMA).parquet(table)
-    upto = parts.agg(F.max(PART)).first()[0]
-    rows = last_write(_current_rows(spark, table), "email", order=ORDER,
-                      values=(*VALUE_FIELDS, "written_at"), keep_order=True)
-    rows.select("email", *VALUE_FIELDS, "written_at", *ORDER).write.parquet(f"{table}_snapshots/upto={upto}")
+    every part landed so far (the last one is ``upto``, if the caller knows);
+    later reads merge only the snapshot and the newer parts.  Parts are never
+    deleted, a snapshot that did not finish has no ``_SUCCESS`` and is ignored,
+    and one that is there already is kept.  Returns the last batch id covered."""
+    if upto is None:
+        upto = spark.read.schema(PART_SCHEMA).parquet(table).agg(F.max(PART)).first()[0]
+    if upto is not None and _latest_snapshot(spark, table) != upto:
+        rows = last_write(current_rows(spark, table), "email", order=ORDER,
+                          values=(*VALUE_FIELDS, "written_at"), keep_order=True)
+        (rows.select("email", *VALUE_FIELDS, "written_at", *ORDER)
+         .write.mode("overwrite").parquet(f"{table}_snapshots/upto={upto}"))
     return upto

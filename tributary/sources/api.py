@@ -14,7 +14,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 FETCH_SCHEMA = "request_id long, status int, body string, fetched_at timestamp, error string"
 
@@ -78,3 +78,16 @@ def fetch_responses(requests: DataFrame, client: ClientFactory, threads: int = 8
                     {"status": "Int32"})
 
     return requests.mapInPandas(run, FETCH_SCHEMA)
+
+
+def final_answers(tries: DataFrame) -> DataFrame:
+    """What each request comes to when failed tries are repeated: of recorded
+    ``tries(request_id, attempt, status, body)`` the first that did not time out
+    and was not throttled or failed by the server, or the last if none was.
+
+    One row per request with ``attempts``, the tries made until then.  Later
+    tries of a request that was answered count for nothing."""
+    again = F.col("status").isNull() | F.col("status").isin(*RETRY_STATUS)
+    order = F.struct(again, F.when(again, -F.col("attempt")).otherwise(F.col("attempt")))
+    return (tries.groupBy("request_id").agg(F.min_by(F.struct("status", "body", "attempt"), order).alias("answer"))
+            .select("request_id", "answer.status", "answer.body", F.col("answer.attempt").alias("attempts")))

@@ -5,7 +5,9 @@ columns; against a broker the same functions read ``format("kafka")``.  Both
 give the envelope schema, so every downstream transformation is shared.
 """
 
+import json
 import os
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +34,19 @@ def stream_topic(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(path)
 
 
+EARLIEST = -2
+
+
+def starting_offsets(partitions: Mapping[str, Iterable[int]], saved: Iterable[tuple[str, int, int]]) -> str:
+    """Saved progress as a broker reader's ``startingOffsets``.
+
+    ``saved`` has topic, partition and next offset to read.  The reader wants every
+    partition of its topics named, so ``partitions`` lists them; those without saved
+    progress start from their earliest message."""
+    known = {(topic, partition): offset for topic, partition, offset in saved}
+    return json.dumps({topic: {str(p): known.get((topic, p), EARLIEST) for p in sorted(own)} for topic, own in partitions.items()})
+
+
 def stream_from_kafka(spark: SparkSession, servers: str, topic: str,
                  starting_offsets: str = "earliest",
                  max_offsets_per_trigger: int | None = None) -> DataFrame:

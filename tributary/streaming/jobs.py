@@ -1,13 +1,18 @@
-"""Streaming jobs over the topic, each runnable as a bounded run.
-
-Every job reads the topic folder with the envelope schema, writes under a
-checkpoint in a fresh run folder, and returns the table it wrote.  Against a
-broker, ``sources.topic.stream_from_kafka`` gives the same stream.
+"""Streaming jobs over the topic.
+
+What a job does is a function of a topic stream, from a folder
+(``sources.topic.stream_topic``) or a broker (``stream_from_kafka``): either a
+transformation of its rows, or a writer that also says where they go.  A writer
+is started for good with ``streaming.live.keep_running``, or read to the end of
+the backlog, as the jobs ``(spark, folder)`` here do: each writes under a
+checkpoint in a fresh run folder and returns the table it wrote.
 """
 
 import contextlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from tributary.functions.codec import encode_record, is_json_object, message_text
 from tributary.functions.profile import strip_space
@@ -16,7 +21,7 @@ from tributary.functions.timecols import utc_day
 from tributary.operators.messages import MESSAGE_ID, decode_messages, is_unreadable
 from tributary.operators.ordered import offset_block, previous_high_water
 from tributary.schemas import COMMIT_SCHEMA, RECORD_FIELDS, RECORD_SCHEMA, VALUE_FIELDS
-from tributary.sinks.keyed import load_base, read_keyed, upsert_batch
+from tributary.sinks.keyed import compact_keyed, load_base, read_keyed, upsert_batch
 from tributary.sinks.topic import TOPIC, key_partition
 from tributary.sources.tables import read_table, table_path
 from tributary.sources.topic import stream_topic
@@ -32,9 +37,19 @@ def _topic_path(folder: str) -> str:
     return table_path(folder, "user_topic")
 
 
-def _append(df: DataFrame, run: str, name: str = "table"):
-    return (df.writeStream.format("parquet").outputMode("append")
-            .option("path", f"{run}/{name}").option("checkpointLocation", f"{run}/_checkpoints/{name}"))
+def _topic(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_topic(spark, _topic_path(folder))
+
+
+def append_to(rows: DataFrame, checkpoint: str, format: str = "parquet", **options: str) -> DataStreamWriter:
+    """Append a stream's rows to a table in any format that Spark can stream to:
+    a folder with ``path=...``, or a store with its connector's own options."""
+    return (rows.writeStream.format(format).outputMode("append").options(**options)
+            .option("checkpointLocation", checkpoint))
+
+
+def _append(df: DataFrame, run: str, name: str = "table") -> DataStreamWriter:
+    return append_to(df, f"{run}/_checkpoints/{name}", path=f"{run}/{name}")
 
 
 def _write_batch_part(df: DataFrame, path: str, batch_id: int) -> None:
@@ -44,25 +59,38 @@ def _write_batch_part(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(path))
 
 
+# Lands one micro-batch, given its number.  A batch is landed again after a failure.
+BatchSink = Callable[[DataFrame, int], None]
+
+
+def to_parts(path: str) -> BatchSink:
+    """Land micro-batches as parts of a Parquet table, each exactly once."""
+    return lambda batch, number: _write_batch_part(batch, path, number)
+
+
+def to_table(format: str, **options: str) -> BatchSink:
+    """Append micro-batches to a table in any format.  Unless the store replaces
+    rows by key, a batch that failed half-way may leave some of them twice."""
+    return lambda batch, number: batch.write.format(format).options(**options).mode("append").save()
+
+
 def _read_parts(rows: DataFrame, path: str) -> DataFrame:
     """The landed micro-batches of ``rows``; empty if none had a row."""
     spark = rows.sparkSession
     return spark.read.schema(T.StructType([*rows.schema.fields, T.StructField("_batch", T.LongType())])).parquet(path)
 
 
-def ingest_topic(spark: SparkSession, topic_path: str, run: str, max_files_per_trigger: int | None = None,
-                 keep=()):
-    """Decode the topic stream into an append-only table ``<run>/table``
+def ingest_topic(topic: DataFrame, run: str, keep=()):
+    """Decode a topic stream into an append-only table ``<run>/table``
     (``keep`` envelope columns plus the nine record columns); returns the
     finished query.  A second call on the same run folder reads nothing new."""
-    rows = decode_messages(stream_topic(spark, topic_path, max_files_per_trigger), keep=keep)
-    return run_available_now(_append(rows, run))
+    return run_available_now(_append(decode_messages(topic, keep=keep), run))
 
 
 def ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Every topic message decoded to the nine typed columns and appended."""
     run = new_run_dir(spark, "ingest_stream")
-    ingest_topic(spark, _topic_path(folder), run)
+    ingest_topic(_topic(spark, folder), run)
     return spark.read.parquet(f"{run}/table").select(*RECORD_FIELDS)
 
 
@@ -77,7 +105,7 @@ def throttled_ingest(spark: SparkSession, folder: str, max_rows: int = 10_000) -
     (read_table(spark, folder, "user_topic").write
      .option("maxRecordsPerFile", str(max_rows)).parquet(staged))
     rows = decode_messages(stream_topic(spark, staged, max_files_per_trigger=1))
-    run_available_now(rows.writeStream.foreachBatch(lambda batch, n: _write_batch_part(batch, f"{run}/table", n))
+    run_available_now(rows.writeStream.foreachBatch(to_parts(f"{run}/table"))
                       .option("checkpointLocation", f"{run}/_checkpoints/table"))
     table = _read_parts(rows, f"{run}/table")
     sizes = table.groupBy(F.col("_batch").alias("batch")).agg(F.count(F.lit(1)).alias("input_rows"))
@@ -117,7 +145,7 @@ def stream_dedup(spark: SparkSession, folder: str, state_store: str | None = ROC
     the topic, so the state lives in RocksDB (on local disk, spilled and
     checkpointed incrementally) rather than in executor memory."""
     run = new_run_dir(spark, "stream_dedup")
-    stream = stream_topic(spark, _topic_path(folder)).dropDuplicates(list(MESSAGE_ID))
+    stream = _topic(spark, folder).dropDuplicates(list(MESSAGE_ID))
     rows = decode_messages(stream, keep=("partition", "offset", "timestamp"))
     with _started_with(spark, _STATE_STORE_CONF, state_store):
         run_available_now(_append(rows, run))
@@ -131,26 +159,28 @@ def saved_offsets(commits: DataFrame) -> list[tuple[str, int, int]]:
     return sorted(tuple(row) for row in done.collect())
 
 
-def resume_ingest(spark: SparkSession, topic_path: str, commits: DataFrame, run: str, table: str | None = None):
-    """Continue a stopped ingest from its commit log, appending to ``table``
-    (by default a new one, ``<run>/table``).
+def resumed(topic: DataFrame, commits: DataFrame, run: str, land: BatchSink | None = None) -> DataStreamWriter:
+    """Continue a stopped ingest from its commit log, handing its rows to ``land``
+    (by default a new table, ``<run>/table``).
 
     Resume offsets are the largest committed ``end_offset`` per partition; a
     partition without committed rows starts from its earliest offset.  They are
     a plain filter on position, so the scan skips what was read before.  Each
     micro-batch appends its decoded rows and logs its own commit rows, so a
-    later restart from ``<run>/commits`` (plus the old log) adds nothing."""
-    table = table or f"{run}/table"
+    later restart from ``<run>/commits`` (plus the old log) adds nothing.
+
+    A broker need not send what was read before: give its reader the same progress
+    as ``sources.topic.starting_offsets``."""
+    land = land or to_parts(f"{run}/table")
     first_batch = commits.agg(F.coalesce(F.max("batch_id") + 1, F.lit(0)).alias("_b")).first()["_b"]
-    stream = stream_topic(spark, topic_path)
-    for topic, partition, offset in saved_offsets(commits):
-        stream = stream.where((F.col("topic") != topic) | (F.col("partition") != partition) | (F.col("offset") >= offset))
-    rows = decode_messages(stream, keep=("topic", "partition", "offset"))
+    for name, partition, offset in saved_offsets(commits):
+        topic = topic.where((F.col("topic") != name) | (F.col("partition") != partition) | (F.col("offset") >= offset))
+    rows = decode_messages(topic, keep=("topic", "partition", "offset"))
 
-    def land(batch: DataFrame, batch_id: int) -> None:
+    def land_and_log(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            _write_batch_part(batch.drop("topic"), table, first_batch + batch_id)
+            land(batch.drop("topic"), first_batch + batch_id)
             log = (batch.groupBy("topic", "partition")
                    .agg(F.min("offset").alias("start_offset"), (F.max("offset") + 1).alias("end_offset"))
                    .select(F.lit(first_batch + batch_id).cast("long").alias("batch_id"), "topic", "partition",
@@ -159,25 +189,33 @@ def resume_ingest(spark: SparkSession, topic_path: str, commits: DataFrame, run:
         finally:
             batch.unpersist()
 
-    return run_available_now(rows.writeStream.foreachBatch(land)
-                             .option("checkpointLocation", f"{run}/_checkpoints/table"))
+    return rows.writeStream.foreachBatch(land_and_log).option("checkpointLocation", f"{run}/_checkpoints/table")
 
 
 def checkpoint_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Restart the stopped ingest from its saved progress."""
     run = new_run_dir(spark, "checkpoint_resume")
-    resume_ingest(spark, _topic_path(folder), read_table(spark, folder, "ingest_commits"), run)
+    run_available_now(resumed(_topic(spark, folder), read_table(spark, folder, "ingest_commits"), run))
     landed = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()), *RECORD_SCHEMA.fields])
     return spark.read.schema(landed).parquet(f"{run}/table").select("partition", "offset", *RECORD_FIELDS)
 
 
-def _keyed_stream(spark: SparkSession, topic_path: str, run: str, base: DataFrame | None = None,
-                  max_files_per_trigger: int | None = None):
+# Micro-batches after which a keyed table is compacted.
+COMPACT_EVERY = 50
+
+
+def keyed(topic: DataFrame, run: str, base: DataFrame | None = None, compact_every: int = COMPACT_EVERY) -> DataStreamWriter:
+    """Keep the table ``<run>/keyed`` (``sinks.keyed.read_keyed``) at the last
+    write per e-mail, on top of an existing store if ``base`` is given.
+
+    Rows without an e-mail are rejected and counted in ``<run>/rejected``.  After
+    every ``compact_every`` micro-batches the stream itself merges what it has
+    landed, so however long it runs, a reader merges one snapshot and fewer parts
+    than that."""
     table, metrics = f"{run}/keyed", f"{run}/rejected"
     if base is not None:
         load_base(base, table)
-    rows = decode_messages(stream_topic(spark, topic_path, max_files_per_trigger),
-                           keep=("partition", "offset", "timestamp"))
+    rows = decode_messages(topic, keep=("partition", "offset", "timestamp"))
 
     def land(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -187,102 +225,121 @@ def _keyed_stream(spark: SparkSession, topic_path: str, run: str, base: DataFram
             _write_batch_part(rejected, metrics, batch_id)
         finally:
             batch.unpersist()
+        if (batch_id + 1) % compact_every == 0:
+            compact_keyed(batch.sparkSession, table, upto=batch_id)
 
-    return run_available_now(rows.writeStream.foreachBatch(land)
-                             .option("checkpointLocation", f"{run}/_checkpoints/keyed"))
+    return rows.writeStream.foreachBatch(land).option("checkpointLocation", f"{run}/_checkpoints/keyed")
 
 
 def stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The keyed table kept current by upserting each micro-batch."""
     run = new_run_dir(spark, "stream_upsert")
-    _keyed_stream(spark, _topic_path(folder), run)
+    run_available_now(keyed(_topic(spark, folder), run))
     return read_keyed(spark, f"{run}/keyed")
 
 
 def stream_store_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The existing store with each micro-batch of the topic merged in."""
     run = new_run_dir(spark, "stream_store_merge")
-    _keyed_stream(spark, _topic_path(folder), run, base=read_table(spark, folder, "profile_store"))
+    run_available_now(keyed(_topic(spark, folder), run, base=read_table(spark, folder, "profile_store")))
     return read_keyed(spark, f"{run}/keyed", with_written_at=True)
 
 
+def by_event_time(topic: DataFrame) -> DataFrame:
+    """Decoded rows of a topic stream, ready for windows over their timestamps."""
+    stream = topic.withWatermark("timestamp", LATE_SLACK).where(before_end(F.col("timestamp")))
+    return decode_messages(stream, keep=("partition", "offset", "timestamp"))
+
+
 def _event_time_job(spark: SparkSession, folder: str, name: str, build) -> DataFrame:
-    """Run ``build(stream)`` (stream already watermarked and decoded) as an
-    append-mode aggregation to completion; returns its output table."""
+    """Run ``build(by_event_time(topic))``, an append-mode aggregation, to
+    completion; returns its output table."""
     run = new_run_dir(spark, name)
     end = EndOfInput(spark, f"{run}/_control")
 
     def start():
-        stream = end.attach(stream_topic(spark, _topic_path(folder)))
-        stream = stream.withWatermark("timestamp", LATE_SLACK).where(before_end(F.col("timestamp")))
-        return _append(build(decode_messages(stream, keep=("partition", "offset", "timestamp"))), run)
+        return _append(build(by_event_time(end.attach(_topic(spark, folder)))), run)
 
     run_to_completion(spark, start, end)
     return spark.read.parquet(f"{run}/table")
 
 
+def hourly_messages(rows: DataFrame) -> DataFrame:
+    """Messages and unreadable payloads per hour ``w``."""
+    return (rows.groupBy(F.window("timestamp", "1 hour").alias("w"))
+            .agg(F.count(F.lit(1)).alias("messages"), F.sum(is_unreadable().cast("long")).alias("unreadable")))
+
+
 def windowed_message_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Messages and unreadable payloads per event-time hour."""
-    def build(rows):
-        return (rows.groupBy(F.window("timestamp", "1 hour").alias("w"))
-                .agg(F.count(F.lit(1)).alias("messages"), F.sum(is_unreadable().cast("long")).alias("unreadable")))
-    out = _event_time_job(spark, folder, "windowed_message_counts", build)
+    out = _event_time_job(spark, folder, "windowed_message_counts", hourly_messages)
     return out.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "messages", "unreadable")
 
 
+def sliding_countries(rows: DataFrame) -> DataFrame:
+    """Messages per country in windows ``w`` of 24 hours, one every 6 hours."""
+    return (rows.groupBy(F.window("timestamp", "24 hours", "6 hours").alias("w"), "country")
+            .agg(F.count(F.lit(1)).alias("messages")))
+
+
 def sliding_country_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Messages per country over 24-hour windows sliding every 6 hours."""
-    def build(rows):
-        return (rows.groupBy(F.window("timestamp", "24 hours", "6 hours").alias("w"), "country")
-                .agg(F.count(F.lit(1)).alias("messages")))
-    out = _event_time_job(spark, folder, "sliding_country_counts", build)
+    out = _event_time_job(spark, folder, "sliding_country_counts", sliding_countries)
     return out.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "country", "messages")
 
 
+def sessions(rows: DataFrame, gap: str) -> DataFrame:
+    """Messages in each session ``s`` of an e-mail, ended by a silence of ``gap``."""
+    return (rows.where(F.col("email").isNotNull())
+            .groupBy("email", F.session_window("timestamp", gap).alias("s"))
+            .agg(F.count(F.lit(1)).alias("messages")))
+
+
 def session_activity(spark: SparkSession, folder: str, gap: str = "30 minutes") -> DataFrame:
     """Sessions of each e-mail's messages separated by more than ``gap``."""
-    def build(rows):
-        return (rows.where(F.col("email").isNotNull())
-                .groupBy("email", F.session_window("timestamp", gap).alias("s"))
-                .agg(F.count(F.lit(1)).alias("messages")))
     # Sessions are merged before the shuffle, so a very active e-mail sends few rows to its task.
     with _started_with(spark, _LOCAL_SESSIONS_CONF, "true"):
-        out = _event_time_job(spark, folder, "session_activity", build)
+        out = _event_time_job(spark, folder, "session_activity", lambda rows: sessions(rows, gap))
     return out.select("email", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
                       "messages")
 
 
+def daily_people(rows: DataFrame) -> DataFrame:
+    """Messages and distinct normalised e-mails per day ``w``: counts per day
+    and e-mail, kept as state, feed a count per day."""
+    per_email = (rows.select("timestamp", normalize_email(F.col("email")).alias("email_norm"))
+                 .groupBy(F.window("timestamp", "1 day").alias("w"), "email_norm")
+                 .agg(F.count(F.lit(1)).alias("n")))
+    return per_email.groupBy("w").agg(F.sum("n").alias("messages"), F.count("email_norm").alias("distinct_emails"))
+
+
 def running_distinct_emails(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages and exact distinct normalised e-mails per UTC day, kept as
-    streaming state: per (day, e-mail) counts feed a per-day count."""
-    def build(rows):
-        per_email = (rows.select("timestamp", normalize_email(F.col("email")).alias("email_norm"))
-                     .groupBy(F.window("timestamp", "1 day").alias("w"), "email_norm")
-                     .agg(F.count(F.lit(1)).alias("n")))
-        return per_email.groupBy("w").agg(F.sum("n").alias("messages"),
-                                          F.count("email_norm").alias("distinct_emails"))
-    out = _event_time_job(spark, folder, "running_distinct_emails", build)
+    """Messages and exact distinct normalised e-mails per UTC day."""
+    out = _event_time_job(spark, folder, "running_distinct_emails", daily_people)
     return out.select(utc_day(F.col("w.start")).alias("day"), "messages", "distinct_emails")
 
 
-def clean_topic_publish(spark: SparkSession, folder: str, partitions: int = 12) -> DataFrame:
-    """Republish readable messages that have an e-mail, keyed by the
-    normalised e-mail, as a new topic folder written by a streaming query."""
-    run = new_run_dir(spark, "clean_topic_publish")
-    rows = decode_messages(stream_topic(spark, _topic_path(folder)), keep=("partition", "offset", "timestamp"))
+def clean_messages(topic: DataFrame, partitions: int = 12) -> DataFrame:
+    """Readable messages that have an e-mail, keyed by the normalised e-mail."""
+    rows = decode_messages(topic, keep=("partition", "offset", "timestamp"))
     rows = rows.withColumn("_norm", normalize_email(F.col("email"))).where(F.col("_norm").isNotNull())
     key = F.encode(F.col("_norm"), "UTF-8")
     value = encode_record(*[F.col("_norm").alias("email") if c == "email" else F.col(c) for c in RECORD_FIELDS])
-    out = rows.select(
+    return rows.select(
         key.alias("key"), value.alias("value"), F.lit(TOPIC).alias("topic"),
         key_partition(key, partitions).cast("int").alias("partition"),
         # Unique and stable per source message, whatever the batch it falls in.
         (F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset")).alias("offset"),
         "timestamp", F.lit(0).alias("timestampType"),
         F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"))
-    run_available_now(_append(out, run, "topic"))
+
+
+def clean_topic_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Republish the clean messages as a new topic folder written by a streaming query."""
+    run = new_run_dir(spark, "clean_topic_publish")
+    run_available_now(_append(clean_messages(_topic(spark, folder)), run, "topic"))
     return spark.read.parquet(f"{run}/topic").select("source_partition", "source_offset", "key", "value")
 
 
@@ -297,14 +354,15 @@ def quarantine_reason(value, text):
             .when(~is_json_object(text), "not_object"))
 
 
-def ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """The ingest that also sets unreadable messages aside, with position,
-    reason and raw text, in their own table; the main table still gets
-    their all-NULL rows."""
-    run = new_run_dir(spark, "ingest_quarantine")
-    stream = stream_topic(spark, _topic_path(folder))
+_QUARANTINE_SCHEMA = "partition int, offset bigint, timestamp timestamp, reason string, raw_text string, _batch bigint"
+
+
+def with_quarantine(topic: DataFrame, run: str) -> DataStreamWriter:
+    """Ingest into ``<run>/table`` and also set unreadable messages aside in
+    ``<run>/quarantine``, with position, reason and raw text; the main table
+    still gets their all-NULL rows."""
     text = message_text(F.col("value"))
-    stream = stream.select("partition", "offset", "timestamp", "value", text.alias("_text"))
+    stream = topic.select("partition", "offset", "timestamp", "value", text.alias("_text"))
     rows = decode_messages(stream, keep=("partition", "offset", "timestamp", "value", "_text"))
     rows = rows.withColumn("reason", quarantine_reason(F.col("value"), F.col("_text")))
 
@@ -318,9 +376,14 @@ def ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
         finally:
             batch.unpersist()
 
-    run_available_now(rows.writeStream.foreachBatch(land).option("checkpointLocation", f"{run}/_checkpoints/q"))
-    return _read_parts(rows.select("partition", "offset", "timestamp", "reason", F.col("_text").alias("raw_text")),
-                       f"{run}/quarantine").drop("_batch")
+    return rows.writeStream.foreachBatch(land).option("checkpointLocation", f"{run}/_checkpoints/q")
+
+
+def ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """What the ingest sets aside."""
+    run = new_run_dir(spark, "ingest_quarantine")
+    run_available_now(with_quarantine(_topic(spark, folder), run))
+    return spark.read.schema(_QUARANTINE_SCHEMA).parquet(f"{run}/quarantine").drop("_batch")
 
 
 def end_to_end_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -330,7 +393,7 @@ def end_to_end_load(spark: SparkSession, folder: str) -> DataFrame:
 
     run = new_run_dir(spark, "end_to_end_load")
     paths = produce(spark, read_table(spark, folder, "api_responses"), run, key_by_email=True)
-    _keyed_stream(spark, paths["topic"], run)
+    run_available_now(keyed(stream_topic(spark, paths["topic"]), run))
     return read_keyed(spark, f"{run}/keyed").select("email", *VALUE_FIELDS)
 
 
