@@ -8,7 +8,7 @@ from tributary.llm.words import WordReader
 def test_words_hashes_and_bounds_for_any_chunk_size():
     texts = ["The the\tTHE", None, "", "x", "ends here", "here ends", "a" * 5000, "\n\n", "é É e"]
     seen = {}
-    for chunk in (1, 7, 1 << 21):
+    for chunk in (1, 7, 900, 1 << 21):
         reader, found = WordReader(chunk=chunk), []
         for start, stop, words in reader.read(pa.array(["skipped", *texts]).slice(1)):
             assert len(words.bounds) == stop - start + 1

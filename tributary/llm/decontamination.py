@@ -15,7 +15,8 @@ def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents, with all their columns, that hold no benchmark item.
     Documents with the same text share their fate; null texts stay."""
     leaks = find_contained(documents, benchmark).select("text_hash").distinct().checkpoint()
-    return documents.join(broadcast_if_small(leaks.toDF("leaked")), F.xxhash64(documents["text"]) == F.col("leaked"), "left_anti")
+    rows = documents.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_hash"))  # so no name can clash
+    return rows.join(broadcast_if_small(leaks), "text_hash", "left_anti").select("row.*")
 
 
 def leaked_items(spark: SparkSession, folder: str) -> DataFrame:

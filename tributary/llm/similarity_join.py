@@ -34,7 +34,7 @@ from .words import WordReader, Words, gather, mix, pair, runs, spans
 
 #: Texts whose shingle counts set the order of shingles.  Any order gives the same links.
 ORDER_SAMPLE = 5000
-HELD = 2_000_000
+HELD = 500_000
 CELL_MEMBERS = 500
 
 _PRINTS = "doc_id {id}, text_hash long, member long, size int, first binary"
@@ -142,7 +142,7 @@ def _ends(keys: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray
     order = np.lexsort((members, keys))
     keys, members = keys[order], members[order]
     first = runs(keys)
-    last = np.append(first[1:], len(keys)) - 1
+    last = np.append(first[1:], len(keys))[:len(first)] - 1
     more = last[members[last] != members[first]]
     at = np.sort(np.concatenate([first, more]))
     return keys[at], members[at]
@@ -385,13 +385,9 @@ def _other_links(compared: DataFrame, store: SetStore, percent: int) -> DataFram
             .groupBy("task").applyInArrow(_search_cells(store, percent), "src long, dst long"))
 
 
-def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``n_shingles`` and ``component_id`` of each row.
-
-    ``component_id`` is the smallest ``doc_id`` that can be reached over links,
-    the row's own included.  Rows without words are linked with nothing.
-    Repeated rows are kept, a null ``doc_id`` is never the smallest unless all
-    are null, and columns other than ``doc_id`` and ``text`` are ignored."""
+def _components(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``size`` and ``component`` of each row; rows of
+    ``size`` 0 have no words, and their component says nothing."""
     spark = docs.sparkSession
     work_root(spark)
     root = new_run_dir(spark, "similar-groups")
@@ -415,7 +411,17 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     nodes = links.select(F.col("src").alias("node")).union(links.select("dst")).distinct()
     groups = connected_components(nodes, links).withColumnRenamed("node", "member")
     rows = prints.select("doc_id", "text_hash", "member", "size")
-    named = rows.join(groups, "member", "left").withColumn("component", F.coalesce("component", "member"))
+    return rows.join(groups, "member", "left").select("doc_id", "text_hash", "size", F.coalesce("component", "member").alias("component"))
+
+
+def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``n_shingles`` and ``component_id`` of each row.
+
+    ``component_id`` is the smallest ``doc_id`` that can be reached over links,
+    the row's own included.  Rows without words are linked with nothing.
+    Repeated rows are kept, a null ``doc_id`` is never the smallest unless all
+    are null, and columns other than ``doc_id`` and ``text`` are ignored."""
+    named = _components(docs, width, percent)
     smallest = named.filter("size > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return (named.join(smallest, (named["component"] == smallest["component"]) & (named["size"] > 0), "left")
             .select("doc_id", "text_hash", F.col("size").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
@@ -423,16 +429,23 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
 def one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The documents, with all their columns, but of each group of similar ones
-    only that with the smallest ``doc_id``; of repeated rows one is kept."""
-    groups = similar_groups(docs, width, percent).select("doc_id", "text_hash", "component_id").checkpoint()
-    key = ["doc_id", "text_hash"]
-    others = groups.filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(*key).distinct()
-    repeated = groups.groupBy(*key).count().filter("count > 1").select(*key)
-    named = lambda rows: broadcast_if_small(rows.toDF("other_id", "other_hash"))
-    same = docs["doc_id"].eqNullSafe(F.col("other_id")) & (F.xxhash64(docs["text"]) == F.col("other_hash"))
-    kept = docs.join(named(others), same, "left_anti")
-    once = kept.join(named(repeated), same, "left_anti")
-    return once.unionByName(kept.join(named(repeated), same, "left_semi").dropDuplicates(["doc_id", "text"]))
+    only that with the smallest ``doc_id``, and of those with the same ``doc_id``
+    only one.  Of repeated rows without words one is kept as well.  A null
+    ``doc_id`` comes after all others."""
+    found = _components(docs, width, percent).select("doc_id", "text_hash", F.when(F.col("size") > 0, F.col("component")).alias("component")).checkpoint()
+    text = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    best = found.filter("component is not null").groupBy("component").agg(F.min(text).alias("best"))
+    others = found.join(best, "component").filter(~text.eqNullSafe(F.col("best"))).select("doc_id", "text_hash").distinct()
+    repeated = found.groupBy("doc_id", "text_hash").count().filter("count > 1").select("doc_id", "text_hash").checkpoint()
+    # Whole rows travel as one column, so no name of theirs can clash.
+    rows = docs.select(F.struct("*").alias("row"), F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("text"))
+    named = lambda texts: broadcast_if_small(texts.select(F.struct("doc_id", "text_hash").alias("other")))
+    same = F.col("text").eqNullSafe(F.col("other"))
+    kept = rows.join(named(others), same, "left_anti")
+    if not repeated.isEmpty():
+        again = kept.join(named(repeated), same, "left_semi").groupBy("text").agg(F.any_value("row").alias("row"))
+        kept = kept.join(named(repeated), same, "left_anti").unionByName(again)
+    return kept.select("row.*")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -82,10 +82,11 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class WordReader:
-    """Splits texts into hashed words, about ``chunk`` bytes at a time, so the
-    memory in use follows the chunk or the longest single text."""
+    """Splits texts into hashed words, about ``chunk`` bytes at a time.  A longer
+    text is split at white space and put together again, so what is in use beside
+    its bytes and words follows the chunk or the longest word."""
 
-    def __init__(self, fold_case: bool = True, chunk: int = 1 << 20):
+    def __init__(self, fold_case: bool = True, chunk: int = 1 << 18):
         self.chunk = chunk
         self.codes = mix(np.arange(1, 257, dtype=np.uint64))
         if fold_case:
@@ -108,9 +109,24 @@ class WordReader:
         while row < rows:
             full = int(np.searchsorted(bounds, bounds[row] + self.chunk, side="right")) - 1
             stop = min(rows, max(row + 1, full))
-            yield row, stop, self.split(data[bounds[row]:bounds[stop]], bounds[row:stop + 1] - bounds[row])
+            part = data[bounds[row]:bounds[stop]]
+            yield row, stop, self._split_long(part) if len(part) > 2 * self.chunk else self.split(part, bounds[row:stop + 1] - bounds[row])
             row = stop
 
+    def _split_long(self, data: np.ndarray) -> Words:
+        parts, low, before = [], 0, 0
+        while low < len(data):
+            high = min(len(data), low + self.chunk)
+            gaps = np.flatnonzero(~self.is_word[data[low:high]])
+            if high < len(data):
+                after = ~self.is_word[data[high:]] if not len(gaps) else None
+                high = low + int(gaps[-1]) + 1 if len(gaps) else high + int(after.argmax()) if after.any() else len(data)
+            part = self.split(data[low:high], np.array([0, high - low]))
+            parts.append(part._replace(starts=part.starts + before, ends=part.ends + before))
+            low, before = high, before + len(part.data)
+        hashes, starts, ends, _, held = (np.concatenate(field) for field in zip(*parts))
+        return Words(hashes, starts, ends, np.array([0, len(hashes)]), held)
+
     def split(self, data: np.ndarray, bounds: np.ndarray) -> Words:
         return self._cut(data, self.codes[data], self.is_word[data], bounds)
 
@@ -138,7 +154,7 @@ class LetterReader(WordReader):
 
     POINTS = 0x20000
 
-    def __init__(self, chunk: int = 1 << 20):
+    def __init__(self, chunk: int = 1 << 18):
         super().__init__(chunk=chunk)
         self.letters = np.zeros(self.POINTS + 1, np.uint32)
         for point in range(self.POINTS):
