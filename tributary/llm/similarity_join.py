@@ -397,8 +397,7 @@ def _components(docs: DataFrame, width: int, percent: int) -> DataFrame:
     prints = spark.read.parquet(f"{root}/prints")
     near = prints
     for step in ("all", "near"):  # the second time among those that the first left
-        near = _with_hubs(near, _shared_shingles(near, f"{root}/{step}", bits), percent)
-    near = near.select("text_hash", "member", "hubs").checkpoint()
+        near = _with_hubs(near, _shared_shingles(near, f"{root}/{step}", bits), percent).checkpoint()
     pairs = near.select(F.explode("hubs").alias("hub"), "member").distinct().filter("hub != member")
     # A hub may have dropped out itself; its set is still what the others are measured from.
     members = near.select("member").union(pairs.select("hub")).distinct().checkpoint()

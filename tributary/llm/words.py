@@ -112,6 +112,8 @@ class WordReader:
             part = data[bounds[row]:bounds[stop]]
             yield row, stop, self._split_long(part) if len(part) > 2 * self.chunk else self.split(part, bounds[row:stop + 1] - bounds[row])
             row = stop
+        # Workers are kept for later tasks, and what they hold counts against the executor.
+        pa.default_memory_pool().release_unused()
 
     def _split_long(self, data: np.ndarray) -> Words:
         parts, low, before = [], 0, 0
