@@ -2,7 +2,7 @@
 
 Every module holds one operator with its own general interface, followed by a
 job ``(spark, folder) -> DataFrame`` that applies it to the landed tables.
-``words``, ``arrays`` and ``shingles`` are what several operators share: word
-splitting over Arrow buffers, sorted hash tables in the shared folder, and word
-shingles as column expressions.
+``words``, ``arrays`` and ``containment`` are what several operators share: word
+splitting over Arrow buffers, sorted hash tables in the shared folder, and the
+search for short texts inside long ones.
 """

@@ -26,6 +26,8 @@ from .words import WordReader, Words, pair, runs
 
 START, END = np.uint64(1), np.uint64(2)
 HELD_PAIRS = 3_000_000
+#: Bytes of text counted at a time; more of them leave fewer pairs to hold.
+CHUNK = 1 << 20
 
 _BLOCK = "shard int, first binary, second binary, counts binary, of1 long, of2 long, of3 long, of4 long"
 _TOTALS = "tokens long, words long, kinds long, " + ", ".join(f"pairs{k} long, follows{k} long" for k in range(1, 5))
@@ -66,7 +68,7 @@ def _blocks(table: SortedTable, keys: np.ndarray, columns: list[np.ndarray], of:
 
 def _pair_counter(pairs: SortedTable) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = WordReader()
+        reader = WordReader(chunk=CHUNK)
         held: list[tuple[np.ndarray, ...]] = []
 
         def merged() -> tuple[np.ndarray, ...]:
@@ -201,7 +203,7 @@ class WordModel:
 
         @F.arrow_udf("n_tokens long, n_known long, base_score double, score double")
         def scored(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            reader = WordReader()
+            reader = WordReader(chunk=CHUNK)
             for column in columns:
                 parts = [np.zeros((0, 4))]
                 for _, _, words in reader.read(column):
