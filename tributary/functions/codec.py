@@ -49,8 +49,8 @@ def repeated_fields(text: Column) -> Column:
     return F.when(again, F.from_json(text, T.StructType([T.StructField(n, T.VariantType()) for n in _TYPED_FIELDS])))
 
 
-def _last_value(value: Column, name: str) -> Column:
-    """A field's last value under the type rules of the record schema."""
+def typed_field(value: Column, name: str) -> Column:
+    """A field's VARIANT value under the type rules of the record schema."""
     if name == "postcode":
         return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "int"))
     alone = F.concat(F.lit('{"value": '), F.to_json(value), F.lit("}"))
@@ -65,7 +65,7 @@ def record_columns(struct_col: str = "_record", fields=RECORD_FIELDS, repeated_c
         if repeated_col is None or name not in _TYPED_FIELDS:
             return decoded.alias(name)
         last = F.col(f"{repeated_col}.{name}")
-        return F.when(last.isNotNull(), _last_value(last, name)).otherwise(decoded).alias(name)
+        return F.when(last.isNotNull(), typed_field(last, name)).otherwise(decoded).alias(name)
 
     return [column(name) for name in fields]
 

@@ -198,14 +198,13 @@ _POSTCODE_VARIANT = T.StructType([T.StructField("postcode", T.VariantType())])
 _POSTCODE_TEXT = T.StructType([T.StructField("postcode", T.StringType())])
 
 
-def postcode_classes(spark: SparkSession, folder: str) -> DataFrame:
+def postcode_classes(spark: SparkSession, folder: str, keep=("partition", "offset")) -> DataFrame:
     """Every topic row with its postcode kind and text, and the decoded
     columns.  Kinds: 'unreadable', 'number', 'string', 'null' (or 'other'
     for a boolean, object or array postcode)."""
     t = topic(spark, folder)
     text = message_text(F.col("value"))
-    rows = decode_messages(t.select("partition", "offset", "timestamp", "value", text.alias("_text")),
-                           keep=("partition", "offset", "_text"))
+    rows = decode_messages(t.select(*keep, "value", text.alias("_text")), keep=(*keep, "_text"))
     kind = postcode_kind(F.from_json(F.col("_text"), _POSTCODE_VARIANT)["postcode"])
     kind = (F.when(~is_json_object(F.col("_text")), "unreadable")
             .otherwise(F.coalesce(kind, F.lit("null"))))
