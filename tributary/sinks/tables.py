@@ -9,6 +9,12 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def delete_file(spark: SparkSession, path: str) -> None:
+    """Delete one file, for callers that wrote it themselves; fine if it is gone."""
+    p, fs = _fs(spark, path)
+    fs.delete(p, False)
+
+
 def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
     """Version numbers under ``table_dir`` whose write finished (``_SUCCESS``)."""
     p, fs = _fs(spark, table_dir)

@@ -22,6 +22,7 @@ from tributary.operators.messages import MESSAGE_ID, decode_messages, is_unreada
 from tributary.operators.ordered import offset_block, previous_high_water
 from tributary.schemas import COMMIT_SCHEMA, RECORD_FIELDS, RECORD_SCHEMA, VALUE_FIELDS
 from tributary.sinks.keyed import compact_keyed, load_base, read_keyed, upsert_batch
+from tributary.sinks.merged import MergedTable
 from tributary.sinks.topic import TOPIC, key_partition
 from tributary.sources.tables import read_table, table_path
 from tributary.sources.topic import stream_topic
@@ -94,17 +95,22 @@ def ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{run}/table").select(*RECORD_FIELDS)
 
 
-def throttled_ingest(spark: SparkSession, folder: str, max_rows: int = 10_000) -> DataFrame:
-    """The ingest in micro-batches of at most ``max_rows`` input rows.
+def bounded_backlog(spark: SparkSession, folder: str, run: str, max_rows: int) -> DataFrame:
+    """The topic as a stream whose micro-batches read at most ``max_rows`` rows.
 
     A Kafka source bounds a trigger with ``maxOffsetsPerTrigger``.  The file
     source can only bound files per trigger, so the backlog is first cut
     into files of at most ``max_rows`` rows and read one file per trigger."""
-    run = new_run_dir(spark, "throttled_ingest")
     staged = f"{run}/backlog"
     (read_table(spark, folder, "user_topic").write
      .option("maxRecordsPerFile", str(max_rows)).parquet(staged))
-    rows = decode_messages(stream_topic(spark, staged, max_files_per_trigger=1))
+    return stream_topic(spark, staged, max_files_per_trigger=1)
+
+
+def throttled_ingest(spark: SparkSession, folder: str, max_rows: int = 10_000) -> DataFrame:
+    """The ingest in micro-batches of at most ``max_rows`` input rows."""
+    run = new_run_dir(spark, "throttled_ingest")
+    rows = decode_messages(bounded_backlog(spark, folder, run, max_rows))
     run_available_now(rows.writeStream.foreachBatch(to_parts(f"{run}/table"))
                       .option("checkpointLocation", f"{run}/_checkpoints/table"))
     table = _read_parts(rows, f"{run}/table")
@@ -116,6 +122,27 @@ def throttled_ingest(spark: SparkSession, folder: str, max_rows: int = 10_000) -
     return table.select(*RECORD_FIELDS)
 
 
+def ingest_by_day(topic: DataFrame, run: str, **options) -> tuple[DataStreamWriter, MergedTable]:
+    """Append decoded messages to a table by UTC day, ``<run>/table``, that merges
+    its small files as it grows.  ``options`` are those of ``MergedTable``."""
+    rows = decode_messages(topic, keep=("timestamp",)).select(utc_day(F.col("timestamp")).alias("day"), *RECORD_FIELDS)
+    table = MergedTable(f"{run}/table", rows.schema, **options)
+    return rows.writeStream.foreachBatch(table).option("checkpointLocation", f"{run}/_checkpoints/table"), table
+
+
+def live_compaction(spark: SparkSession, folder: str, max_rows: int = 10_000, merge_every: int = 4) -> DataFrame:
+    """Rows, bytes and files per day of a table that was kept merged while the
+    topic was read into it in bounded micro-batches."""
+    run = new_run_dir(spark, "live_compaction")
+    writer, table = ingest_by_day(bounded_backlog(spark, folder, run, max_rows), run, merge_every=merge_every)
+    run_available_now(writer)
+    table.merge(spark)
+    files = (table.read(spark).groupBy("day", F.col("_metadata.file_path").alias("file"))
+             .agg(F.count(F.lit(1)).alias("rows"), F.max("_metadata.file_size").alias("size")))
+    return files.groupBy("day").agg(F.sum("rows").alias("messages"), F.sum("size").alias("bytes"),
+                                    F.count(F.lit(1)).cast("int").alias("files"))
+
+
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 _LOCAL_SESSIONS_CONF = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
