@@ -1,7 +1,9 @@
 """Piece counts against a greedy longest match that tries every length."""
 
 import os
+import time
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -28,11 +30,31 @@ def lengths(automaton, words):
     return automaton.lengths(data, np.cumsum(sizes) - sizes, sizes).tolist()
 
 
+def greedy_bytes(word, vocabulary):
+    """The same where each byte is a piece too."""
+    data, pieces, count = word.encode(), {piece.encode() for piece in vocabulary}, 0
+    longest = max(map(len, pieces), default=1)
+    while data:
+        size = next((n for n in range(min(longest, len(data)), 0, -1) if data[:n] in pieces), 1)
+        data, count = data[size:], count + 1
+    return count
+
+
+@pytest.mark.parametrize("few", [0, 2, 64])  # words read side by side, both ways, and one by one
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.text("abcé", min_size=1, max_size=5), max_size=12), st.lists(st.text("abcéd", min_size=1, max_size=12), min_size=1, max_size=6))
-def test_same_counts_as_trying_every_length(pieces, words):
+def test_same_counts_as_trying_every_length(few, pieces, words):
+    piece_counts.FEW = few
     assert lengths(piece_counts.PieceAutomaton(pieces), words) == [greedy(w, set(pieces)) for w in words]
     assert lengths(piece_counts.PieceAutomaton(pieces, "b"), words) == [greedy("b" + w, set(pieces)) for w in words]
+    assert lengths(piece_counts.PieceAutomaton(pieces, byte_pieces=True), words) == [greedy_bytes(w, pieces) for w in words]
+
+
+def test_very_long_word():
+    automaton = piece_counts.PieceAutomaton(["abc", "ab", "c"], byte_pieces=True)
+    started = time.monotonic()
+    assert lengths(automaton, ["abcab" * 400_000, "ab"]) == [800_000, 1]
+    assert time.monotonic() - started < 10
 
 
 def test_texts_with_a_public_vocabulary(spark):
@@ -45,5 +67,5 @@ def test_texts_with_a_public_vocabulary(spark):
              .select("id", piece_counts.sentence_pieces(path).count_pieces("text").alias("r")).select("id", "r.*").collect())
     assert len(found) == len(texts)
     for row in found:
-        own = [greedy("▁" + w, vocabulary) for w in (texts[row.id] or "").split()]
-        assert (row.n_pieces, row.n_words, row.n_unknown) == (sum(max(n, 1) for n in own), len(own), own.count(0))
+        own = [greedy_bytes("▁" + w, vocabulary) for w in (texts[row.id] or "").split()]
+        assert (row.n_pieces, row.n_words, row.n_unknown) == (sum(own), len(own), 0)

@@ -10,6 +10,7 @@ words of a chunk go through the automaton side by side, one byte at a time.
 import os
 from collections import deque
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,18 +22,23 @@ from ..sources.tables import table_path
 from .words import WordReader
 
 NOWHERE = -1
+# Words are read side by side while there are more than this many, and one by one after that.
+FEW = 64
 
 
 class PieceAutomaton:
     """Counts greedy longest-match pieces over a vocabulary.  ``mark`` is put
-    before each word, for vocabularies that mark the pieces that begin one."""
+    before each word, for vocabularies that mark the pieces that begin one.  With
+    ``byte_pieces`` each byte is a piece too, so a character that no other piece
+    has counts as its UTF-8 bytes and every word can be spelled."""
 
-    def __init__(self, pieces: list[str], mark: str = ""):
+    def __init__(self, pieces: list[str], mark: str = "", byte_pieces: bool = False):
         children: list[dict[int, int]] = [{}]
         whole = [False]
-        for piece in pieces:
+        single = [bytes([b]) for b in range(256)] if byte_pieces else []
+        for piece in [piece.encode() for piece in pieces] + single:
             node = 0
-            for byte in piece.encode():
+            for byte in piece:
                 if byte not in children[node]:
                     children[node][byte] = len(children)
                     children.append({})
@@ -82,6 +88,30 @@ class PieceAutomaton:
             alive = nodes[own] != NOWHERE
             own, byte = own[alive], byte[alive]
 
+    @cached_property
+    def _steps(self) -> dict[int, int]:
+        return dict(zip(self.edges.tolist(), self.targets.tolist()))
+
+    def _read_rest(self, node: int, count: int, rest: bytes) -> tuple[int, int]:
+        """Let one word read the bytes it has left."""
+        steps, link, settled = self._steps, self._links, self._counts
+        for byte in rest:
+            while node != NOWHERE and (node << 8 | byte) not in steps:
+                count += settled[node]
+                node = link[node]
+            if node == NOWHERE:
+                break
+            node = steps[node << 8 | byte]
+        return node, count
+
+    @cached_property
+    def _links(self) -> list[int]:
+        return self.link.tolist()
+
+    @cached_property
+    def _counts(self) -> list[int]:
+        return self.settled.tolist()
+
     def lengths(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Pieces of each word; 0 for one that the vocabulary cannot spell."""
         order = np.argsort(-sizes)
@@ -90,6 +120,11 @@ class PieceAutomaton:
         longer = len(sizes)
         for place in range(int(sizes[0]) if len(sizes) else 0):
             longer = int(np.searchsorted(-sizes[:longer], -place))  # words with a byte at this place
+            if longer <= FEW:
+                for i in range(longer):
+                    rest = data[starts[i] + place:starts[i] + sizes[i]].tobytes()
+                    nodes[i], counts[i] = self._read_rest(int(nodes[i]), int(counts[i]), rest)
+                break
             own = np.flatnonzero(nodes[:longer] != NOWHERE)
             self._read(nodes, counts, own, data[starts[own] + place].astype(np.int64))
         rest = np.where(nodes == NOWHERE, NOWHERE, self.rest[nodes])
@@ -125,10 +160,13 @@ class PieceAutomaton:
 
 
 def sentence_pieces(path: str) -> PieceAutomaton:
-    """The automaton of a SentencePiece model's pieces, without its special and byte pieces."""
+    """The automaton of a SentencePiece model's pieces, without its special ones.
+    Its byte pieces count if it has any."""
     model = SentencePieceProcessor(model_file=path)
+    ids = range(model.get_piece_size())
     skipped = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
-    return PieceAutomaton([model.id_to_piece(i) for i in range(model.get_piece_size()) if not any(f(i) for f in skipped)], "▁")
+    pieces = [model.id_to_piece(i) for i in ids if not any(f(i) for f in skipped)]
+    return PieceAutomaton(pieces, "▁", byte_pieces=any(map(model.is_byte, ids)))
 
 
 def document_piece_counts(spark: SparkSession, folder: str) -> DataFrame:
