@@ -9,8 +9,8 @@ merge are only probed for what the short ones brought up (DivideSkip).
 Around that search, Spark keeps the work small and lossless:
 
 * Documents with equal sets are one member, whatever their number.
-* With all shingles in one fixed order, frequent ones last, two linked members
-  share several of their first few.  Members without enough shared ones among
+* With all shingles in one fixed order, by how often all texts have them and
+  frequent ones last, two linked members share several of their first few.  Members without enough shared ones among
   them have no partner and drop out, which most do.
 * Members that share a leading shingle meet in the group of its smallest
   member, the hub.  Each is first compared with the hub alone, so copies of one
@@ -32,8 +32,6 @@ from ..workspace import new_run_dir, work_root
 from .arrays import SortedTable, broadcast_if_small, shard_bits
 from .words import WordReader, Words, gather, mix, pair, runs, spans
 
-#: Texts whose shingle counts set the order of shingles.  Any order gives the same links.
-ORDER_SAMPLE = 5000
 HELD = 500_000
 CELL_MEMBERS = 500
 
@@ -41,9 +39,9 @@ _PRINTS = "doc_id {id}, text_hash long, member long, size int, first binary"
 _PACKED = "shard int, keys binary, sizes binary, items binary"
 
 
-def shingle_sets(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingle hashes of each text, ascending, and their bounds.  A
-    text with fewer words than ``width`` has its whole sequence as one."""
+def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all shingles and the texts that they are from.  A text with
+    fewer words than ``width`` has its whole sequence as one."""
     counts = np.diff(words.bounds)
     texts = np.arange(len(counts))
     chains = [words.hashes]
@@ -55,12 +53,17 @@ def shingle_sets(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
         short = np.flatnonzero(counts == k)
         keys.append(chains[k - 1][words.bounds[short]])
         owners.append(short)
-    keys, owners = np.concatenate(keys), np.concatenate(owners)
+    return np.concatenate(keys), np.concatenate(owners)
+
+
+def shingle_sets(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingle hashes of each text, ascending, and their bounds."""
+    keys, owners = shingles(words, width)
     order = np.lexsort((keys, owners))
     keys, owners = keys[order], owners[order]
     new = np.ones(len(keys), bool)
     new[1:] = (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1])
-    return keys[new], np.searchsorted(owners[new], np.arange(len(counts) + 1))
+    return keys[new], np.searchsorted(owners[new], np.arange(len(words.bounds)))
 
 
 def set_hashes(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -88,45 +91,80 @@ def _unpacked(column: pa.Array | pa.ChunkedArray, dtype: str) -> np.ndarray:
     return np.concatenate([np.zeros(0, dtype), *(np.frombuffer(v.as_buffer(), dtype) for v in column)])
 
 
-def _common_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles in three or more of a bounded sample of texts, and their counts."""
-    share = min(1.0, ORDER_SAMPLE / max(1, docs.count()))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = WordReader()
-        for batch in batches:
-            for _, _, words in reader.read(batch.column(0)):
-                keys, bounds = shingle_sets(words, width)
-                _, first = np.unique(set_hashes(keys, bounds), return_index=True)
-                sizes = np.diff(bounds)[first]
-                keys, counts = np.unique(gather(keys, bounds[:-1][first], sizes), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
-
-    drawn = docs.filter(F.pmod(F.xxhash64("text", F.lit(5)), F.lit(1 << 30)) < int(share * (1 << 30)))
-    found = (drawn.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-             .filter("n > 2").toPandas())
-    keys = found.key.to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    return keys[order], found.n.to_numpy(np.int64)[order]
+def _sets_together(reader: WordReader, texts: pa.Array, width: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """First row, row after the last, shingles and their bounds of consecutive
+    texts with about ``HELD`` shingles, so that one look-up serves many texts."""
+    held, low, size = [], 0, 0
+    for _, stop, words in reader.read(texts):
+        held.append(shingle_sets(words, width))
+        size += len(held[-1][0])
+        if size >= HELD or stop == len(texts):
+            counts = np.concatenate([np.diff(bounds) for _, bounds in held])
+            yield low, stop, np.concatenate([keys for keys, _ in held]), np.append(0, np.cumsum(counts))
+            held, low, size = [], stop, 0
+
+
+class ShingleCounts:
+    """How often each shingle occurs in all texts; 0 for those that occur once.
+
+    Shingles that agree in their shard and the next 32 bits count as one, which
+    halves what is shuffled and touches only their place in the order."""
+
+    def __init__(self, docs: DataFrame, width: int, root: str, bits: int):
+        self.rest = np.uint64(32 - bits)
+        self.table = SortedTable(root, bits, {"n": "u4"})
+        (docs.select("text").mapInArrow(self._collect(width), "shard int, keys binary, counts binary")
+         .groupBy("shard").applyInArrow(lambda block: self._merge(block), "n long").agg(F.sum("n")).first())
+
+    def _collect(self, width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def counted(held: list[np.ndarray]) -> pa.RecordBatch:
+            keys = np.sort(np.concatenate(held) >> self.rest)
+            first = runs(keys)
+            keys, counts = keys[first], np.diff(np.append(first, len(keys)))
+            cuts = self.table.cuts(keys << self.rest)
+            shards = np.flatnonzero(np.diff(cuts))
+            cut = lambda values: _packed([values[cuts[s]:cuts[s + 1]].astype(np.uint32) for s in shards])
+            return pa.RecordBatch.from_arrays([pa.array(shards, pa.int32()), cut(keys), cut(counts)], names=["shard", "keys", "counts"])
+
+        def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            reader, held, size = WordReader(), [], 0
+            for batch in batches:
+                for _, _, words in reader.read(batch.column(0)):
+                    held.append(shingles(words, width)[0])
+                    size += len(held[-1])
+                    if size >= HELD:
+                        yield counted(held)
+                        held, size = [], 0
+            if size:
+                yield counted(held)
+
+        return collect
+
+    def _merge(self, block: pa.Table) -> pa.Table:
+        keys, counts = _unpacked(block["keys"], "u4"), _unpacked(block["counts"], "u4")
+        order = np.argsort(keys)
+        keys = keys[order]
+        first = runs(keys)
+        counts = np.add.reduceat(counts[order], first)
+        shared = counts > 1
+        shard = block["shard"][0].as_py()
+        self.table.write(shard, key=(np.uint64(shard << 32) + keys[first[shared]]) << self.rest, n=counts[shared])
+        return pa.table({"n": pa.array([int(shared.sum())], pa.int64())})
 
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        found, where = np.unique(keys >> self.rest, return_inverse=True)
+        return self.table.get(found << self.rest, "n")[0].astype(np.int64)[where]
 
-def _first_shingles(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Each document's member, set size and leading shingles in the common order."""
-    common, often = _common_shingles(docs, width)
 
+def _first_shingles(docs: DataFrame, width: int, percent: int, counts: ShingleCounts) -> DataFrame:
+    """Each document's member, set size and leading shingles, the rarest first."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = WordReader()
         for batch in batches:
-            for start, stop, words in reader.read(batch.column(2)):
-                keys, bounds = shingle_sets(words, width)
+            for start, stop, keys, bounds in _sets_together(reader, batch.column(2), width):
                 sizes = np.diff(bounds)
                 members = set_hashes(keys, bounds)
-                rank = np.zeros(len(keys), np.int64)
-                if len(common):
-                    at = np.minimum(np.searchsorted(common, keys), len(common) - 1)
-                    rank = np.where(common[at] == keys, often[at], 0)
-                if rank.any():
-                    keys = keys[np.lexsort((keys, rank, np.repeat(np.arange(len(sizes)), sizes)))]
+                keys = keys[np.argsort(np.repeat(np.arange(len(sizes)) << 32, sizes) | counts.get(keys), kind="stable")]
                 shown = np.minimum(sizes, sizes - least_shared(sizes, percent) + spare(sizes, percent))
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(k).slice(start, stop - start) for k in (0, 1)), pa.array(members.view(np.int64)),
@@ -393,7 +431,7 @@ def _components(docs: DataFrame, width: int, percent: int) -> DataFrame:
     root = new_run_dir(spark, "similar-groups")
     docs = docs.select("doc_id", "text")
     bits = shard_bits(docs, "text")
-    _first_shingles(docs, width, percent).write.parquet(f"{root}/prints")
+    _first_shingles(docs, width, percent, ShingleCounts(docs, width, f"{root}/counts", bits)).write.parquet(f"{root}/prints")
     prints = spark.read.parquet(f"{root}/prints")
     near = prints
     for step in ("all", "near"):  # the second time among those that the first left
