@@ -64,6 +64,18 @@ def test_chains_of_edits_near_the_limit(spark, monkeypatch):
         assert found_groups(similarity_join.similar_groups(df, 3, percent)) == plain_groups(docs, 3, percent)
 
 
+def test_shingles_are_ordered_by_their_counts_in_all_texts(spark, tmp_path):
+    """Each phrase is in 4 of 12,000 texts, so a part of them would seldom show that it is shared."""
+    docs = spark.range(12_000).selectExpr("id as doc_id", """concat_ws(' ', transform(sequence(1, 10), i -> concat('own', id, '-', i)),
+                                          transform(sequence(1, 10), i -> concat('phrase', id % 3000, '-', i)))""").toDF("doc_id", "text")
+    counts = similarity_join.ShingleCounts(docs, 3, str(tmp_path), 3)
+    rows = similarity_join._first_shingles(docs, 3, 80, counts).select("size", "first").collect()
+    assert {r["size"] for r in rows} == {18}
+    assert {n for r in rows for n in counts.get(np.frombuffer(r["first"], np.uint64)).tolist()} == {0}
+    assert counts.table.bits == 3 and sum(len(counts.table.column(shard, "n")) for shard in range(8)) == 3000 * 8
+    assert {n for shard in range(8) for n in counts.table.column(shard, "n").tolist()} == {4}
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.sets(st.integers(0, 25), min_size=1), min_size=1, max_size=12), st.sampled_from([50, 80, 90]))
 def test_search_finds_all_similar_sets(sets, percent):
