@@ -241,6 +241,13 @@ def test_late_drops_counted_by_hand(spark, tmp_path):
     assert [(r.messages, r.kept, r.dropped) for r in found] == [(4, 3, 1), (2, 2, 0)]
 
 
+def test_only_unreadable_payloads_are_carried_along(spark):
+    rows = jobs.with_reasons(spark.read.parquet(f"{ODD}/user_topic.parquet"))
+    assert rows.columns == ["partition", "offset", "timestamp", "reason", "raw_text", *RECORD_FIELDS]
+    assert rows.where("reason is null and raw_text is not null").isEmpty()
+    assert not rows.where("reason = 'not_object' and raw_text is not null").isEmpty()
+
+
 def test_a_clean_topic_has_an_empty_quarantine(spark, tmp_path):
     folder = _topic_folder(spark, tmp_path, [(0, 0, 5, b'{"email": null}')])
     assert jobs.ingest_quarantine(spark, folder).count() == 0
