@@ -1,5 +1,6 @@
 """Learned fill-ins meet their quality bars on held-out e-mails."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data
@@ -33,3 +34,18 @@ def test_location_clusters(spark):
     out = models.location_clusters(spark, FOLDER, k=8)
     assert out.select("cluster").distinct().count() <= 8
     assert out.count() == out.select("email").distinct().count()
+
+
+@pytest.mark.parametrize("name", ["country_from_coordinates"])
+def test_profiles_are_worked_out_once(spark, monkeypatch, name):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(email: str) -> str:
+        read.add(1)
+        return email
+
+    counted = F.udf(count).asNondeterministic()
+    people = current_profiles(spark, FOLDER).checkpoint()
+    monkeypatch.setattr(models, "current_profiles", lambda *_: people.withColumn("email", counted("email")))
+    getattr(models, name)(spark, FOLDER)
+    assert 0 < read.value <= people.count()

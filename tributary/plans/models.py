@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tributary.plans.inputs import current_profiles
 from tributary.plans.keyed_reports import parse_names
-from tributary.workspace import new_run_dir
+from tributary.workspace import new_run_dir, work_root
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +36,13 @@ def _saved(model, run: str):
     return PipelineModel.load(f"{run}/model")
 
 
+def _once(rows: DataFrame) -> DataFrame:
+    """Rows that training, scoring and measuring read again and again, worked out
+    once: without this each pass would decode the whole topic anew."""
+    work_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def _save_metrics(spark: SparkSession, run: str, accuracy: float, holdout_rows: int) -> None:
     spark.createDataFrame([(float(accuracy), int(holdout_rows))], "holdout_accuracy double, holdout_rows long") \
         .write.mode("overwrite").parquet(f"{run}/metrics")
@@ -95,9 +102,9 @@ def _points(spark: SparkSession, folder: str) -> DataFrame:
 def country_from_coordinates(spark: SparkSession, folder: str) -> DataFrame:
     """Predict country from latitude and longitude with a random forest."""
     run = new_run_dir(spark, "country_from_coordinates")
-    rows = _points(spark, folder).select(
+    rows = _once(_points(spark, folder).select(
         "email", "country", F.col("latitude").cast("double").alias("_lat"),
-        F.col("longitude").cast("double").alias("_lon"), is_holdout(F.col("email")).alias("is_holdout"))
+        F.col("longitude").cast("double").alias("_lon"), is_holdout(F.col("email")).alias("is_holdout")))
     train = rows.where(~F.col("is_holdout") & F.col("country").isNotNull())
     indexer = StringIndexer(inputCol="country", outputCol="_label", handleInvalid="keep").fit(train)
     pipeline = Pipeline(stages=[
