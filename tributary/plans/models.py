@@ -74,8 +74,8 @@ def gender_from_name(spark: SparkSession, folder: str) -> DataFrame:
                      F.concat(F.lit("s2="), F.substring(first, -2, 2)),
                      F.concat(F.lit("s3="), F.substring(first, -3, 3)))
     label = F.when(F.col("gender") == "male", 1.0).when(F.col("gender") == "female", 0.0)
-    rows = named.select("email", tokens.alias("_tokens"), label.alias("_label"),
-                        is_holdout(F.col("email")).alias("is_holdout"))
+    rows = _once(named.select("email", tokens.alias("_tokens"), label.alias("_label"),
+                              is_holdout(F.col("email")).alias("is_holdout")))
     pipeline = Pipeline(stages=[
         HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=1 << 18),
         LogisticRegression(featuresCol="_features", labelCol="_label", regParam=0.001, maxIter=30),
