@@ -36,7 +36,7 @@ def test_location_clusters(spark):
     assert out.count() == out.select("email").distinct().count()
 
 
-@pytest.mark.parametrize("name", ["gender_from_name", "country_from_coordinates"])
+@pytest.mark.parametrize("name", ["gender_from_name", "country_from_coordinates", "location_clusters"])
 def test_profiles_are_worked_out_once(spark, monkeypatch, name):
     read = spark.sparkContext.accumulator(0)
 

@@ -125,7 +125,7 @@ def location_clusters(spark: SparkSession, folder: str, k: int = 8) -> DataFrame
     """Group current profiles into ``k`` regions by k-means on their
     coordinates, for regional routing of updates."""
     run = new_run_dir(spark, "location_clusters")
-    rows = _points(spark, folder).select("email", "latitude", "longitude")
+    rows = _once(_points(spark, folder).select("email", "latitude", "longitude"))
     assembled = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="_features").transform(rows)
     fitted = KMeans(featuresCol="_features", predictionCol="cluster", k=k, seed=3).fit(assembled)
     fitted.write().overwrite().save(f"{run}/model")
