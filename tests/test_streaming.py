@@ -257,3 +257,14 @@ def test_a_clean_topic_has_an_empty_quarantine(spark, tmp_path):
 def test_throttled_ingest_logs_every_batch(spark, tmp_path):
     folder = _topic_folder(spark, tmp_path, [(0, n, n, b"{}") for n in range(1100)])
     assert jobs.throttled_ingest(spark, folder, max_rows=10).count() == 1100
+
+
+def test_a_bounded_backlog_is_read_by_several_streams(spark):
+    run = new_run_dir(spark, "test_backlogs")
+    streams = jobs.bounded_backlogs(spark, ODD, run, max_rows=700)
+    assert len(streams) == min(spark.sparkContext.defaultParallelism, -(-topic(spark, ODD).count() // 700))
+    staged = spark.read.parquet(f"{run}/backlog")
+    files = staged.groupBy("stream", F.input_file_name().alias("file")).count()
+    assert files.agg(F.max("count")).first()[0] <= 700
+    assert files.select("stream").distinct().count() == len(streams)
+    assert rows_of(staged.drop("stream")) == rows_of(topic(spark, ODD))

@@ -38,6 +38,20 @@ def run_available_now(writer: DataStreamWriter) -> StreamingQuery:
     return query
 
 
+def run_side_by_side(writers: list[DataStreamWriter]) -> None:
+    """Start queries that read what is available, all at once, and wait for them.
+    If one fails, the others are stopped and its error is raised."""
+    queries = []
+    try:
+        for writer in writers:
+            queries.append(writer.trigger(availableNow=True).start())
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
+
+
 class EndOfInput:
     """Control folder carrying the end-of-input marker of a bounded run."""
 
