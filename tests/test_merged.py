@@ -81,3 +81,36 @@ def test_days_of_the_merged_table(spark):
     want = topic(spark, folder).selectExpr("cast(timestamp as date) day").groupBy("day").count()
     assert rows_of(got.select("day", "messages")) == rows_of(want)
     assert got.where("files <> 1 or bytes <= 0").isEmpty()
+
+
+def test_a_micro_batch_lands_in_one_file_whatever_its_days(spark):
+    table = MergedTable(new_run_dir(spark, "merged"), batch(spark).schema)
+    table(spark.range(90).selectExpr("date_add(date'2025-02-01', int(id % 30)) day", "id n").coalesce(1), 0)
+    assert table.files(spark).count() == 1
+    table.merge(spark)
+    assert table.files(spark).select("day_text").distinct().count() == table.files(spark).count() == 30
+    assert numbers(table, spark) == list(range(90))
+
+
+def test_rows_are_written_a_few_times_however_many_merges(spark):
+    table = MergedTable(new_run_dir(spark, "merged"), batch(spark).schema, merge_every=1)
+    for number in range(8):
+        table(batch(spark, ("2025-02-01", number)), number)
+    assert numbers(table, spark) == list(range(8))
+    # Eight merges of everything so far would write 35 rows or more.
+    assert spark.read.parquet(f"{table.path}/data").count() <= 8 * math.log2(8)
+
+
+def test_streams_share_a_table_and_go_on_after_a_restart(spark):
+    table = MergedTable(new_run_dir(spark, "merged"), batch(spark).schema, merge_every=2)
+    table(batch(spark, ("2025-02-01", 1)), 0, "a")
+    table(batch(spark, ("2025-02-01", 2)), 0, "b")
+    table(batch(spark, ("2025-02-02", 3)), 1, "a")  # merges what both have landed
+    table(batch(spark, ("2025-02-01", 4)), 2, "a")
+    again = MergedTable(table.path, table.schema, merge_every=2)
+    for number, stream in ((0, "b"), (1, "a"), (2, "a")):  # all committed before
+        again(batch(spark, ("2025-02-01", 99)), number, stream)
+    again(batch(spark, ("2025-02-02", 5)), 1, "b")
+    assert numbers(again, spark) == [1, 2, 3, 4, 5]
+    again.merge(spark)
+    assert numbers(again, spark) == [1, 2, 3, 4, 5] and again.files(spark).count() == 2

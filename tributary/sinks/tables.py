@@ -15,6 +15,18 @@ def delete_file(spark: SparkSession, path: str) -> None:
     fs.delete(p, False)
 
 
+def finished_files(spark: SparkSession, folders: str) -> list[tuple[str, int]]:
+    """Path and size of each Parquet file in the folders that match a pattern and
+    whose write finished (``_SUCCESS``)."""
+    def matching(name: str) -> list:
+        p, fs = _fs(spark, f"{folders}/{name}")
+        return list(fs.globStatus(p) or [])
+
+    done = {status.getPath().getParent().toString() for status in matching("_SUCCESS")}
+    found = [(status.getPath().toString(), status.getLen()) for status in matching("*.parquet")]
+    return [(path, size) for path, size in found if path.rpartition("/")[0] in done]
+
+
 def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
     """Version numbers under ``table_dir`` whose write finished (``_SUCCESS``)."""
     p, fs = _fs(spark, table_dir)
